@@ -30,18 +30,21 @@ _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 class Prefix:
     """One running aggregate.
 
-    name: output column; fn: 'max', 'min' or 'sum'; value: the column folded;
-    inclusive: whether the current row is part of its own prefix.  With
-    ``peers_excluded`` (exclusive only) rows equal in the single numeric order
-    column see none of each other, i.e. the prefix holds strictly smaller
-    order values only.
+    name: str
+        Output column.
+    fn: 'max', 'min' or 'sum'.
+    value: the column folded.
+    inclusive: whether the current row is part of its own prefix.
+    peers: rows equal in the (single, numeric) order column are treated
+        alike: an inclusive prefix holds all of them, an exclusive prefix
+        none of them.  Without it the order must be total.
     """
 
     name: str
     fn: str
     value: Column
     inclusive: bool = True
-    peers_excluded: bool = False
+    peers: bool = False
 
 
 def _combine(fn: str, carry: Column, local: Column) -> Column:
@@ -61,8 +64,8 @@ def running(
 ) -> DataFrame:
     """Add one column per ``Prefix`` holding the running aggregate per key.
 
-    ``order`` must be a total order within a key unless every spec is
-    inclusive-of-peers safe (max/min) or uses ``peers_excluded``.  With
+    ``order`` must be a total order within a key unless every spec sets
+    ``peers`` (then it must be one numeric column).  With
     ``bucket=None`` the scan is a single window per key (fine for keys known
     to be small).
     """
@@ -73,11 +76,11 @@ def running(
 
     def frame(part: list, s: Prefix):
         w = Window.partitionBy(*part).orderBy(*order)
-        if s.inclusive:
-            return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if s.peers_excluded:
-            return w.rangeBetween(Window.unboundedPreceding, -1)
-        return w.rowsBetween(Window.unboundedPreceding, -1)
+        if s.peers:
+            end = Window.currentRow if s.inclusive else -1
+            return w.rangeBetween(Window.unboundedPreceding, end)
+        end = Window.currentRow if s.inclusive else -1
+        return w.rowsBetween(Window.unboundedPreceding, end)
 
     if bucket is None:
         for s in specs:
