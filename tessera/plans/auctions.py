@@ -252,3 +252,15 @@ SELECT p.id, p.name, a.reserve, a.id AS auction, {window_start_sql('p.dateTime',
 FROM people p JOIN auctions a ON a.seller = p.id
  AND {window_start_sql('p.dateTime', 10 * SECOND)} = {window_start_sql('a.dateTime', 10 * SECOND)}
 """
+
+
+# ---------------------------------------------------------------- bounded side-input join
+def join_side_table(bids: DataFrame, side: DataFrame, n: int) -> DataFrame:
+    """Each bid joined to ``side`` (key, value) on auction mod n; every bid is kept.
+
+    The side table has at most n rows (n is the caller's parameter), so it is
+    broadcast and the bid stream is never shuffled.
+    """
+    s = side.select(F.col("key").alias("__k"), F.col("value").alias("side_value"))
+    j = bids.join(F.broadcast(s), F.pmod(bids.auction, F.lit(n)) == s.__k, "left")
+    return j.select("auction", "bidder", "price", "dateTime", "side_value")

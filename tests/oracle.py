@@ -37,7 +37,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return int((v - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return int((dt.datetime(v.year, v.month, v.day) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating,)):
