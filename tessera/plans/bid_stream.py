@@ -9,8 +9,11 @@ allow (bursts of activity, or payload-bearing rows), never on a whole table.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from tessera.operators.scan import Prefix, running
 from tessera.plans.common import BID_KEY, distinct_rows, window_start_sql
 from tessera.sources.tables import read_table
 
+# The Arrow-batched folds below run in Python workers; shipping this
+# module's functions by value means workers need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ---------------------------------------------------------------- late-data labels
 def _labelled(bids: DataFrame, window_us: int, delay_us: int, lateness_us: int) -> DataFrame:
@@ -153,7 +160,9 @@ def _pane_fold(delay_us: int):
 
 
 def _emit(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    codes = pd.factorize(list(zip(pdf["bidder"], pdf["burst"])))[0]
+    bidder, burst = pdf["bidder"].to_numpy(), pdf["burst"].to_numpy()
+    change = np.r_[False, (bidder[1:] != bidder[:-1]) | (burst[1:] != burst[:-1])]
+    codes = np.cumsum(change)
     first_row, starts, counts = _panes_of(codes, pdf["a_us"].to_numpy(), delay_us)
     return pd.DataFrame({
         "bidder": pdf["bidder"].to_numpy()[first_row] if len(first_row) else np.array([], dtype=np.int64),

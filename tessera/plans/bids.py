@@ -23,6 +23,7 @@ from tessera.functions.time import (
     seconds_between,
     week_start_monday,
 )
+from tessera.operators.patterns import rise_then_drop
 from tessera.operators.scan import Prefix, running
 from tessera.operators.sessions import with_session_start
 from tessera.plans.common import WINNERS_CTE, distinct_bids, distinct_rows, window_start_sql, winners
@@ -648,3 +649,21 @@ SELECT 'person' AS kind, dateTime AS event_time, arrival, id, NULL::BIGINT AS ac
 UNION ALL SELECT 'auction', dateTime, arrival, id, seller, reserve FROM auctions
 UNION ALL SELECT 'bid', dateTime, arrival, auction, bidder, price FROM bids
 """
+
+
+# ---------------------------------------------------------------- price-rise patterns
+def bid_price_rise_patterns(bids: DataFrame, min_rises: int = 3, bucket_us: int = HOUR) -> DataFrame:
+    """Runs of at least ``min_rises`` consecutive raises on an auction that end in a price drop.
+
+    Rows are ordered by dateTime, bidder, price (arrival and extra only break
+    ties between otherwise equal distinct rows).
+    """
+    b = distinct_rows(bids)
+    return rise_then_drop(
+        b, "auction", ["dateTime", "bidder", "price", "arrival", "extra"], "dateTime", "price",
+        F.floor(micros("dateTime") / F.lit(bucket_us)), min_rises,
+    )
+
+
+def bid_price_rise_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bid_price_rise_patterns(read_table(spark, folder, "bids"))
