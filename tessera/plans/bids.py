@@ -23,6 +23,7 @@ from tessera.functions.time import (
     seconds_between,
     week_start_monday,
 )
+from tessera.operators.eventtime import count_panes
 from tessera.operators.patterns import rise_then_drop
 from tessera.operators.scan import Prefix, running
 from tessera.operators.sessions import with_session_start
@@ -667,3 +668,43 @@ def bid_price_rise_patterns(bids: DataFrame, min_rises: int = 3, bucket_us: int
 
 def bid_price_rise_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
     return bid_price_rise_patterns(read_table(spark, folder, "bids"))
+
+
+# ---------------------------------------------------------------- session counts with early firing
+def bidder_session_counts_early_firing(bids: DataFrame, gap_us: int = 10 * MINUTE, n: int = 10) -> DataFrame:
+    """Bid counts per bidder session, one accumulating pane each time n more bids arrive.
+
+    Sessions come from the gap-session operator; the panes of an 'every n
+    elements' trigger follow from each session's total, so no session's rows
+    are gathered anywhere.
+    """
+    b = distinct_rows(bids).select("bidder", "dateTime")
+    s = with_session_start(b, ["bidder"], "dateTime", gap_us, bucket_us=max(gap_us, HOUR))
+    totals = s.groupBy("bidder", "session_start").agg(F.count("*").alias("__total"), F.max("dateTime").alias("__last"))
+    p = count_panes(totals, "__total", n, accumulating=True)
+    return p.select(
+        "bidder", "session_start", add_micros("__last", gap_us).alias("session_end"),
+        "pane_index", "is_last", F.col("count").alias("bids"),
+    )
+
+
+def bidder_session_counts_early_firing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return bidder_session_counts_early_firing(read_table(spark, folder, "bids"))
+
+
+BIDDER_SESSION_COUNTS_EARLY_FIRING_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bids),
+l AS (SELECT *, CASE WHEN lag(dateTime) OVER w IS NULL
+                       OR dateTime >= lag(dateTime) OVER w + INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS st
+      FROM b WINDOW w AS (PARTITION BY bidder ORDER BY dateTime)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY bidder ORDER BY dateTime, st DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM l),
+r AS (SELECT bidder, sid, dateTime,
+             row_number() OVER (PARTITION BY bidder, sid ORDER BY dateTime) AS rk,
+             min(dateTime) OVER (PARTITION BY bidder, sid) AS session_start,
+             max(dateTime) OVER (PARTITION BY bidder, sid) + INTERVAL 10 MINUTE AS session_end FROM s),
+p AS (SELECT bidder, session_start, session_end, (rk - 1) // 10 AS pane_index, max(rk) AS bids FROM r GROUP BY ALL)
+SELECT bidder, session_start, session_end, pane_index,
+       pane_index = max(pane_index) OVER (PARTITION BY bidder, session_start) AS is_last, bids
+FROM p
+"""
