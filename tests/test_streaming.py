@@ -27,3 +27,43 @@ def test_bid_ingest_replay_adds_nothing(spark, sf01, tmp_path):
     stored = spark.read.parquet(table)
     assert stored.count() == S.bid_dedup_within_watermark(batch).count()
     assert spark.read.parquet(metrics).count() == 1
+
+
+def test_auction_closes_from_keyed_state_survive_restart(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from tessera.plans import bids as B
+    from tessera.sources.files import write_format
+    from tessera.streaming.sources import drain_to_parquet, watch_folder
+    from tessera.streaming.state import auction_events, close_auctions, close_summary_columns, winning_bid_columns
+    from tessera.sources.tables import SCHEMAS
+
+    auctions = read_table(spark, sf01, "auctions")
+    a_in, b_in = str(tmp_path / "auctions_in"), str(tmp_path / "bids_in")
+    write_format(auctions, a_in, "parquet", mode="append")
+    write_format(read_table(spark, sf01, "bids"), b_in, "parquet", mode="append")
+    out, ckpt = str(tmp_path / "closed"), str(tmp_path / "ckpt")
+
+    def run():
+        events = auction_events(
+            watch_folder(spark, a_in, SCHEMAS["auctions"]), watch_folder(spark, b_in, SCHEMAS["bids"]), auctions
+        )
+        return drain_to_parquet(close_auctions(events), out, ckpt)
+
+    run()
+    # Made-up far-future auctions and bids: the first pair moves the watermark
+    # of both inputs past every expiry; the timers fire in the next trigger,
+    # which the second pair starts.
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    for k in (1, 2):
+        sentinel = spark.createDataFrame(
+            [(-k, "sentinel", None, 1, 1, far, far + dt.timedelta(days=1), -1, 10, None, far)], SCHEMAS["auctions"]
+        )
+        write_format(sentinel, a_in, "parquet", mode="append")
+        late_bid = spark.createDataFrame([(-k, -1, 1, far, None, far)], SCHEMAS["bids"])
+        write_format(late_bid, b_in, "parquet", mode="append")
+        closed = run()
+    summary = close_summary_columns(closed)
+    assert summary.groupBy("auction").count().where("count > 1").count() == 0
+    assert_same(summary, sf01, B.AUCTION_CLOSE_SUMMARY_SQL)
+    assert_same(winning_bid_columns(closed, auctions), sf01, A.WINNING_BIDS_SQL)
