@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,12 @@ def l2_normalise(v: Column) -> Column:
 
 
 def centroids(vectors: DataFrame, key: str, vec: str) -> DataFrame:
-    """Element-wise mean vector per ``key`` (positions aggregated in parallel)."""
-    e = vectors.select(key, F.posexplode(vec).alias("__pos", "__x"))
-    per_pos = e.groupBy(key, "__pos").agg(F.avg(F.col("__x").cast("double")).alias("__m"))
-    g = per_pos.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("__pos", "__m"))).alias("__s"))
-    return g.select(key, F.transform("__s", lambda s: s["__m"]).alias("centroid"))
+    """Element-wise mean vector per ``key``: one partially aggregated ML summary per key."""
+    v = vectors.where(F.col(vec).isNotNull()).select(
+        key, array_to_vector(F.transform(vec, lambda x: x.cast("double"))).alias("__v")
+    )
+    g = v.groupBy(key).agg(Summarizer.mean(F.col("__v")).alias("__m"))
+    return g.select(key, vector_to_array(F.col("__m")).alias("centroid"))
 
 
 def nearest(vec: Column, model: Column) -> Column:

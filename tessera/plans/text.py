@@ -46,9 +46,9 @@ GROUP BY word
 def tfidf(documents: DataFrame) -> DataFrame:
     """tf * ln(N / df) for every (word, document); words are ASCII letter runs, lower-cased."""
     n_docs = documents.select("doc_id").distinct().agg(F.count("*")).scalar()
-    toks = documents.select("doc_id", F.explode(words(F.lower("text"), ASCII_WORD)).alias("word"))
-    per_doc = toks.groupBy("doc_id", "word").agg(F.count("*").alias("c"))
-    per_doc = per_doc.withColumn("doc_len", F.sum("c").over(Window.partitionBy("doc_id")))
+    w = documents.select("doc_id", words(F.lower("text"), ASCII_WORD).alias("__w"))
+    toks = w.select("doc_id", F.size("__w").alias("doc_len"), F.explode("__w").alias("word"))
+    per_doc = toks.groupBy("doc_id", "doc_len", "word").agg(F.count("*").alias("c"))
     df_ = per_doc.groupBy("word").agg(F.count("*").alias("df"))
     j = per_doc.join(df_, "word")
     return j.select(
