@@ -106,24 +106,22 @@ def write_bid_log(bids: DataFrame, path: str, size_us: int = 10 * MINUTE, shards
     on_time = lateness_label(add_micros("window_start", size_us), F.col("watermark"), 0) == ON_TIME
     w = w.withColumn("pane", F.when(on_time, F.lit(0)).otherwise(F.lit(1)))
     w = w.withColumn("shard", F.pmod(F.xxhash64("auction", "bidder", "price", "dateTime", "arrival"), F.lit(shards)))
-    data = w.select(*bids.columns, F.date_format("window_start", "yyyyMMdd'T'HHmm").alias("window"), "pane", "shard")
-    data_path = os.path.join(path, "data")
-    data.repartition("window", "pane", "shard").write.mode("overwrite").partitionBy("window", "pane", "shard").parquet(
-        data_path
+    data = w.select(*bids.columns, "window_start", "pane", "shard").withColumn(
+        "window", F.date_format("window_start", "yyyyMMdd'T'HHmm")
     )
-    spark = bids.sparkSession
-    back = spark.read.parquet(data_path)
-    index = file_manifest(back.withColumn("window_start", fixed_window_start("dateTime", size_us)), ["window_start"])
-    index = index.select(
-        "window_start", add_micros("window_start", size_us).alias("window_end"),
-        F.col("rows").alias("bids"), "files",
-    )
-    index.withColumn("window", F.date_format("window_start", "yyyyMMdd'T'HHmm")).repartition("window").write.mode(
-        "overwrite"
-    ).partitionBy("window").json(os.path.join(path, "index"))
-    return spark.read.json(
-        os.path.join(path, "index"), schema="window_start timestamp, window_end timestamp, bids long, files long"
+    # Repartitioning on exactly (window, pane, shard) puts each group in one
+    # task, which writes it as one file: files per window = its groups.
+    data.drop("window_start").repartition("window", "pane", "shard").write.mode("overwrite").partitionBy(
+        "window", "pane", "shard"
+    ).parquet(os.path.join(path, "data"))
+    index = data.groupBy("window_start", "window").agg(
+        F.count("*").alias("bids"), F.countDistinct("pane", "shard").alias("files")
     )
+    index = index.select(
+        "window_start", add_micros("window_start", size_us).alias("window_end"), "bids", "files", "window"
+    ).persist()
+    index.repartition("window").write.mode("overwrite").partitionBy("window").json(os.path.join(path, "index"))
+    return index.drop("window")
 
 
 def bid_log_files_job(spark: SparkSession, folder: str) -> DataFrame:
