@@ -98,6 +98,8 @@ def running(
         local = local.withColumn(
             f"__l_{s.name}", _AGG[s.fn](F.col(tmp_vals[s.name])).over(frame(part, s))
         )
+    # The summary is aggregated map-side from the (column-pruned) input, so its
+    # shuffle carries one row per key, bucket and map task, not the rows.
     summary = d.groupBy(*part).agg(
         *[_AGG[s.fn](F.col(tmp_vals[s.name])).alias(f"__t_{s.name}") for s in specs]
     )

@@ -9,7 +9,7 @@ the shuffle), or a bucketed running scan from ``tessera.operators.scan``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import (
@@ -479,6 +479,14 @@ def bid_quality_checks(bids: DataFrame, auctions: DataFrame, people: DataFrame)
     return t.selectExpr(f"stack({len(CHECK_NAMES)}, {stack}) AS (check_name, violations)", "rows")
 
 
+def bid_quality_checks_with_metrics(bids: DataFrame, auctions: DataFrame, people: DataFrame):
+    """The checks plus an observation publishing the same counts as job metrics."""
+    obs = Observation("bid_quality")
+    checks = bid_quality_checks(bids, auctions, people)
+    observed = checks.observe(obs, *[F.sum(F.when(F.col("check_name") == n, F.col("violations"))).alias(n) for n in CHECK_NAMES])
+    return observed, obs
+
+
 def enforce_thresholds(checks: DataFrame, thresholds: dict[str, int]) -> None:
     """Fail the run when a configured check has more violations than allowed."""
     over = checks.where(

@@ -91,3 +91,74 @@ def read_lines_with_position(spark: SparkSession, pattern: str, allow_empty: boo
     body = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     lines = raw.select(F.col("_metadata.file_path").alias("file"), F.posexplode(body).alias("pos", "line"))
     return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+
+
+# ---------------------------------------------------------------- file matching
+def match_files(spark: SparkSession, pattern: str, empty: str = "disallow") -> DataFrame:
+    """(path, size, modified) for files matching ``pattern``.
+
+    ``empty`` is 'allow', 'disallow' or 'allow_if_wildcard' (an empty match
+    is fine only when the pattern has a wildcard).
+    """
+    schema = "path string, size long, modified timestamp"
+    try:
+        found = spark.read.format("binaryFile").load(pattern).select(
+            F.col("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified")
+        )
+        found.schema
+    except AnalysisException:
+        found = None
+    wildcard = any(ch in pattern for ch in "*?[{")
+    if found is None or found.limit(1).count() == 0:
+        if empty == "allow" or (empty == "allow_if_wildcard" and wildcard):
+            return spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return found
+
+
+# ---------------------------------------------------------------- table writes
+def write_table(df: DataFrame, path: str, create: str = "if_needed", write: str = "truncate", fmt: str = "parquet") -> None:
+    """Write ``df`` as the table at ``path``.
+
+    create: 'if_needed' or 'never' (the table must exist).  write:
+    'truncate' (replace the contents), 'append', or 'empty' (fail unless the
+    table has no rows).
+    """
+    spark = df.sparkSession
+    try:
+        existing = spark.read.format(FORMATS[fmt]).load(path)
+        existing.schema
+    except AnalysisException:
+        existing = None
+    if existing is None and create == "never":
+        raise FileNotFoundError(f"table {path} does not exist")
+    if write == "empty" and existing is not None and existing.limit(1).count() > 0:
+        raise ValueError(f"table {path} is not empty")
+    mode = {"truncate": "overwrite", "append": "append", "empty": "append"}[write]
+    df.write.mode(mode).format(FORMATS[fmt]).save(path)
+
+
+# ---------------------------------------------------------------- message topics
+ENVELOPE = "topic string, partition int, key binary, value binary, headers array<struct<key:string,value:binary>>, timestamp timestamp"
+
+
+def to_envelope(messages: DataFrame, topic: str, partitions: int, timestamp: str | None = None) -> DataFrame:
+    """(key, value) text messages in the standard topic envelope; the partition is a hash of the key."""
+    ts = F.col(timestamp) if timestamp else F.current_timestamp()
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.array().cast("array<struct<key:string,value:binary>>").alias("headers"),
+        ts.alias("timestamp"),
+    )
+
+
+def publish_to_topic_folder(envelope: DataFrame, path: str, batch_column: str) -> None:
+    """Append messages to a topic kept as files, one folder per ``batch_column`` value.
+
+    Republishing the same batch value replaces its folder, so a restart
+    that replays a batch never publishes its messages twice.
+    """
+    envelope.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_column).parquet(path)
