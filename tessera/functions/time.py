@@ -56,6 +56,42 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (micros(later) - micros(earlier)) / F.lit(1e6)
 
 
+def format_utc(ts: Column | str, pattern: str) -> Column:
+    """Text of ``ts`` as UTC wall-clock time, whatever the session time zone.
+
+    Built from exact UTC parts (the calendar date of the epoch day, the time
+    of day from microseconds), so daylight-saving gaps in the session zone
+    cannot shift it.  ``pattern`` may use yyyy, MM, dd, HH, mm, ss and quoted
+    literal text.
+    """
+    us = micros(ts)
+    d = F.date_from_unix_date(F.floor(us / F.lit(DAY)).cast("int"))
+    of_day = F.pmod(us, F.lit(DAY))
+    parts = {
+        "yyyy": F.lpad(F.year(d).cast("string"), 4, "0"),
+        "MM": F.lpad(F.month(d).cast("string"), 2, "0"),
+        "dd": F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
+        "HH": F.lpad(F.floor(of_day / F.lit(HOUR)).cast("string"), 2, "0"),
+        "mm": F.lpad(F.floor(F.pmod(of_day, F.lit(HOUR)) / F.lit(MINUTE)).cast("string"), 2, "0"),
+        "ss": F.lpad(F.floor(F.pmod(of_day, F.lit(MINUTE)) / F.lit(SECOND)).cast("string"), 2, "0"),
+    }
+    pieces, i = [], 0
+    while i < len(pattern):
+        if pattern[i] == "'":
+            j = pattern.index("'", i + 1)
+            pieces.append(F.lit(pattern[i + 1:j]))
+            i = j + 1
+            continue
+        token = next((t for t in parts if pattern.startswith(t, i)), None)
+        if token:
+            pieces.append(parts[token])
+            i += len(token)
+        else:
+            pieces.append(F.lit(pattern[i]))
+            i += 1
+    return F.concat(*pieces)
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(DAY)).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import HOUR, MINUTE, add_micros, fixed_window_start, utc_date
+from tessera.functions.time import HOUR, MINUTE, add_micros, fixed_window_start, format_utc, utc_date
 from tessera.operators.eventtime import ON_TIME, lateness_label, with_arrival_watermark
 from tessera.session import scratch_path
 from tessera.sources.files import (
@@ -40,7 +40,7 @@ def bids_partitioned_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- text round trip
 def write_hourly_text(game_lines: DataFrame, path: str) -> None:
     """gzip text, one file per UTC arrival hour, lines in arrival order."""
-    hour = F.date_format(fixed_window_start("arrival", HOUR), "yyyy-MM-dd-HH")
+    hour = format_utc(fixed_window_start("arrival", HOUR), "yyyy-MM-dd-HH")
     df = game_lines.select(hour.alias("arrival_hour"), "line", "arrival")
     ordered = df.repartition("arrival_hour").sortWithinPartitions("arrival_hour", "arrival")
     ordered.select("arrival_hour", "line").write.mode("overwrite").option("compression", "gzip").partitionBy(
@@ -107,7 +107,7 @@ def write_bid_log(bids: DataFrame, path: str, size_us: int = 10 * MINUTE, shards
     w = w.withColumn("pane", F.when(on_time, F.lit(0)).otherwise(F.lit(1)))
     w = w.withColumn("shard", F.pmod(F.xxhash64("auction", "bidder", "price", "dateTime", "arrival"), F.lit(shards)))
     data = w.select(*bids.columns, "window_start", "pane", "shard").withColumn(
-        "window", F.date_format("window_start", "yyyyMMdd'T'HHmm")
+        "window", format_utc("window_start", "yyyyMMdd'T'HHmm")
     )
     # Repartitioning on exactly (window, pane, shard) puts each group in one
     # task, which writes it as one file: files per window = its groups.

@@ -77,6 +77,11 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
 def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-9) -> None:
     """Spark result equals the DuckDB result as a bag of rows, columns by name."""
     got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    for c in got.columns:
+        if pd.api.types.is_datetime64_any_dtype(got[c]) and got[c].dt.tz is None:
+            # toPandas gives wall-clock times in the session time zone.
+            got[c] = got[c].dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT").dt.tz_convert("UTC")
     want = duckdb_result(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = sorted(_rows(got), key=_key), sorted(_rows(want), key=_key)
