@@ -133,11 +133,16 @@ class AuctionCloser(StatefulProcessor):
         pass
 
 
-def close_auctions(events: DataFrame) -> DataFrame:
-    """Streaming auction closes: one row per auction once the watermark passes its expiry."""
-    spark = events.sparkSession
+def _use_rocksdb(df: DataFrame) -> None:
+    """Keyed state with several variables needs the RocksDB state store (set for new queries)."""
+    spark = df.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def close_auctions(events: DataFrame) -> DataFrame:
+    """Streaming auction closes: one row per auction once the watermark passes its expiry."""
+    _use_rocksdb(events)
     return (
         events.groupBy("auction")
         .transformWithStateInPandas(
@@ -156,3 +161,43 @@ def winning_bid_columns(closed: DataFrame, auctions: DataFrame) -> DataFrame:
     return closed.where(F.col("bidder").isNotNull()).join(cat, "auction").select(
         "auction", "seller", "category", "bidder", "price", "dateTime", "expires"
     )
+
+
+SELLER_AVG_SCHEMA = "seller long, auction long, closed_at timestamp, avg_price long, auctions long"
+
+
+class SellerAverage(StatefulProcessor):
+    """Per seller, the rounded mean of the last ``n`` winning prices, updated at each close."""
+
+    def __init__(self, n: int = 10) -> None:
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", "expires_us long, auction long, price long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        kept = [tuple(r) for r in self.recent.get()] if self.recent.exists() else []
+        out = []
+        new = pd.concat(list(rows), ignore_index=True)
+        new = new.assign(expires_us=new["expires"].map(lambda t: int(pd.Timestamp(t).value // 1000)))
+        for r in new.sort_values(["expires_us", "auction"]).itertuples(index=False):
+            kept.append((int(r.expires_us), int(r.auction), int(r.price)))
+            kept = sorted(kept)[-self.n:]
+            total, count = sum(p for _, _, p in kept), len(kept)
+            out.append((int(key[0]), int(r.auction), pd.Timestamp(r.expires_us, unit="us", tz="UTC"),
+                        (2 * total + count) // (2 * count), count))
+        self.recent.put(kept)
+        yield pd.DataFrame(out, columns=["seller", "auction", "closed_at", "avg_price", "auctions"])
+
+    def close(self) -> None:
+        pass
+
+
+def seller_averages(closed: DataFrame, n: int = 10) -> DataFrame:
+    """Streaming per-seller averages over the closed auctions that have a winner."""
+    _use_rocksdb(closed)
+    won = closed.where(F.col("price").isNotNull()).select("seller", "auction", "price", "expires")
+    return won.groupBy("seller").transformWithStateInPandas(
+        statefulProcessor=SellerAverage(n), outputStructType=SELLER_AVG_SCHEMA,
+        outputMode="Append", timeMode="None",
+    )

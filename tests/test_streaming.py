@@ -67,3 +67,23 @@ def test_auction_closes_from_keyed_state_survive_restart(spark, sf01, tmp_path):
     assert summary.groupBy("auction").count().where("count > 1").count() == 0
     assert_same(summary, sf01, B.AUCTION_CLOSE_SUMMARY_SQL)
     assert_same(winning_bid_columns(closed, auctions), sf01, A.WINNING_BIDS_SQL)
+
+
+def test_seller_averages_follow_closes(spark, sf01, tmp_path):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tessera.sources.files import write_format
+    from tessera.sources.tables import SCHEMAS
+    from tessera.streaming.sources import drain_to_parquet, watch_folder
+    from tessera.streaming.state import seller_averages
+
+    winners = A.winning_bids_job(spark, sf01).select("seller", "auction", "price", "expires")
+    w_in = str(tmp_path / "closed_in")
+    write_format(winners, w_in, "parquet")
+    schema = "seller long, auction long, price long, expires timestamp"
+    out = drain_to_parquet(seller_averages(watch_folder(spark, w_in, schema)), str(tmp_path / "avg"), str(tmp_path / "ck"))
+    order = Window.partitionBy("seller").orderBy(F.col("closed_at").desc(), F.col("auction").desc())
+    final = out.withColumn("rn", F.row_number().over(order)).where("rn = 1").select("seller", "avg_price", "auctions")
+    assert out.count() == winners.count()
+    assert_same(final, sf01, A.AVG_SELLING_PRICE_BY_SELLER_SQL)
