@@ -63,7 +63,7 @@ def winners(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB text of the winning-bid step, shared by several reference queries.
+# DuckDB text of the winning-bid step, shared by several SQL statements.
 WINNERS_CTE = """
 winners AS (
   SELECT auction, seller, category, bidder, price, dateTime, expires FROM (

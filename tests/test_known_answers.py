@@ -32,7 +32,7 @@ def _auctions(spark):
     return spark.createDataFrame(rows, SCHEMAS["auctions"])
 
 
-def test_local_item_suggestion_fixture(spark):
+def test_local_item_suggestion_known_answer(spark):
     got = sorted((r.state, r.id) for r in A.local_item_suggestion(_people(spark), _auctions(spark)).collect())
     assert got == [("CA", 1), ("CA", 6), ("ID", 3), ("ID", 8)]
 
@@ -46,7 +46,7 @@ def test_local_item_suggestion_on_two_streams(spark, tmp_path):
     assert sorted((r.state, r.id) for r in got.collect()) == [("CA", 1), ("CA", 6), ("ID", 3), ("ID", 8)]
 
 
-def test_highest_bid_fixture_keeps_ties(spark):
+def test_highest_bid_keeps_ties(spark):
     # Made-up bids (auction, bidder, price, window index) in 10-second windows.
     rows = [(4, 3, 2, 1), (1, 2, 3, 2), (2, 2, 3, 2), (2, 2, 4, 3), (2, 2, 5, 3)]
     df = spark.createDataFrame(
@@ -57,7 +57,7 @@ def test_highest_bid_fixture_keeps_ties(spark):
     assert got == [(1, 2, 3), (2, 2, 3), (2, 2, 5), (4, 3, 2)]
 
 
-def test_tfidf_fixture(spark):
+def test_tfidf_known_values(spark):
     docs = spark.createDataFrame([(1, "abc def ghi"), (2, "abc def"), (3, "abc")], "doc_id long, text string")
     got = {(r.word, r.doc_id): round(r.tfidf, 6) for r in X.tfidf(docs).collect()}
     assert got[("ghi", 1)] == 0.366204

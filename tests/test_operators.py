@@ -121,7 +121,7 @@ def test_window_specs(spark):
     assert W.window_into(df, "ts", W.Global()).columns == df.columns
 
 
-def test_late_data_fixture(spark):
+def test_late_data_labels_known_answer(spark):
     # 10 ms windows; watermark at 15 ms; rows at 13, 5, 16, 18 ms; no allowed lateness.
     ms = dt.timedelta(milliseconds=1)
     rows = [(T0 + k * ms,) for k in [13, 5, 16, 18]]
