@@ -201,3 +201,66 @@ def seller_averages(closed: DataFrame, n: int = 10) -> DataFrame:
         statefulProcessor=SellerAverage(n), outputStructType=SELLER_AVG_SCHEMA,
         outputMode="Append", timeMode="None",
     )
+
+
+GAP_SCHEMA = "bidder long, auction long, price long, dateTime timestamp, gap_sec double, same_auction boolean"
+
+
+class InEventTimeOrder(StatefulProcessor):
+    """Per bidder, release buffered bids in event-time order once the watermark passes them.
+
+    Bids wait in list state with an event-time timer at their own time; when
+    a timer fires, every buffered bid at or before the watermark is emitted
+    in (dateTime, auction, price) order with the gap since the previous
+    emitted bid, whatever order the bids arrived in.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", "t_us long, auction long, price long")
+        self.last = handle.getValueState("last", "t_us long, auction long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            items = [(int(t), int(a), int(p)) for t, a, p in zip(pdf["t_us"], pdf["auction"], pdf["price"])]
+            self.buffer.appendList(items)
+            for t in {-(-t // 1000) for t, _, _ in items}:
+                self.handle.registerTimer(t)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not self.buffer.exists():
+            return
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        items = sorted(tuple(r) for r in self.buffer.get())
+        ready = [r for r in items if r[0] <= wm_us]
+        if not ready:
+            return
+        rest = [r for r in items if r[0] > wm_us]
+        prev = tuple(self.last.get()) if self.last.exists() else None
+        out = []
+        for t, a, p in ready:
+            gap = None if prev is None else (t - prev[0]) / 1e6
+            same = None if prev is None else prev[1] == a
+            out.append((int(key[0]), a, p, pd.Timestamp(t, unit="us", tz="UTC"), gap, same))
+            prev = (t, a)
+        self.last.update(prev)
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        yield pd.DataFrame(out, columns=["bidder", "auction", "price", "dateTime", "gap_sec", "same_auction"])
+
+    def close(self) -> None:
+        pass
+
+
+def inter_bid_gaps_in_order(bids: DataFrame, lateness: str = "13 hours") -> DataFrame:
+    """Streaming inter-bid gaps per bidder, computed in event-time order."""
+    _use_rocksdb(bids)
+    once = bids.withWatermark("dateTime", lateness).dropDuplicatesWithinWatermark(["auction", "bidder", "price", "dateTime"])
+    keyed = once.select("bidder", "auction", "price", micros("dateTime").alias("t_us"), "dateTime")
+    return keyed.groupBy("bidder").transformWithStateInPandas(
+        statefulProcessor=InEventTimeOrder(), outputStructType=GAP_SCHEMA,
+        outputMode="Append", timeMode="EventTime",
+    )

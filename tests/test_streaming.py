@@ -87,3 +87,29 @@ def test_seller_averages_follow_closes(spark, sf01, tmp_path):
     final = out.withColumn("rn", F.row_number().over(order)).where("rn = 1").select("seller", "avg_price", "auctions")
     assert out.count() == winners.count()
     assert_same(final, sf01, A.AVG_SELLING_PRICE_BY_SELLER_SQL)
+
+
+def test_inter_bid_gaps_in_event_time_order(spark, sf01, tmp_path):
+    import datetime as dt
+
+    from tessera.plans import bids as B
+    from tessera.sources.files import write_format
+    from tessera.sources.tables import SCHEMAS
+    from tessera.streaming.sources import drain_to_parquet, watch_folder
+    from tessera.streaming.state import inter_bid_gaps_in_order
+
+    b_in, out, ckpt = str(tmp_path / "bids_in"), str(tmp_path / "gaps"), str(tmp_path / "ck")
+    bids = read_table(spark, sf01, "bids")
+    # Bids arrive in arrival order, not event-time order.
+    write_format(bids.repartitionByRange(4, "arrival").sortWithinPartitions("arrival"), b_in, "parquet")
+
+    def run():
+        return drain_to_parquet(inter_bid_gaps_in_order(watch_folder(spark, b_in, SCHEMAS["bids"], max_files_per_trigger=1)), out, ckpt)
+
+    run()
+    far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    for k in (1, 2):
+        # Made-up far-future bids that move the watermark past every real bid.
+        write_format(spark.createDataFrame([(-k, -k, 1, far, None, far)], SCHEMAS["bids"]), b_in, "parquet", mode="append")
+        got = run()
+    assert_same(got.where("bidder >= 0"), sf01, B.BIDDER_INTER_BID_GAPS_SQL)
