@@ -43,7 +43,7 @@ def write_hourly_text(game_lines: DataFrame, path: str) -> None:
     hour = format_utc(fixed_window_start("arrival", HOUR), "yyyy-MM-dd-HH")
     df = game_lines.select(hour.alias("arrival_hour"), "line", "arrival")
     ordered = df.repartition("arrival_hour").sortWithinPartitions("arrival_hour", "arrival")
-    ordered.select("arrival_hour", "line").write.mode("overwrite").option("compression", "gzip").partitionBy(
+    ordered.select("arrival_hour", "line").write.mode("errorifexists").option("compression", "gzip").partitionBy(
         "arrival_hour"
     ).text(path)
 
@@ -111,7 +111,7 @@ def write_bid_log(bids: DataFrame, path: str, size_us: int = 10 * MINUTE, shards
     )
     # Repartitioning on exactly (window, pane, shard) puts each group in one
     # task, which writes it as one file: files per window = its groups.
-    data.drop("window_start").repartition("window", "pane", "shard").write.mode("overwrite").partitionBy(
+    data.drop("window_start").repartition("window", "pane", "shard").write.mode("errorifexists").partitionBy(
         "window", "pane", "shard"
     ).parquet(os.path.join(path, "data"))
     index = data.groupBy("window_start", "window").agg(
@@ -120,7 +120,7 @@ def write_bid_log(bids: DataFrame, path: str, size_us: int = 10 * MINUTE, shards
     index = index.select(
         "window_start", add_micros("window_start", size_us).alias("window_end"), "bids", "files", "window"
     ).persist()
-    index.repartition("window").write.mode("overwrite").partitionBy("window").json(os.path.join(path, "index"))
+    index.repartition("window").write.mode("errorifexists").partitionBy("window").json(os.path.join(path, "index"))
     return index.drop("window")
 
 

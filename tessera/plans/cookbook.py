@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.files import write_table as write_table_as
 from tessera.sources.tables import read_table
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Create the table at ``path`` if needed, else replace its contents (truncate then write)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    write_table_as(df, path, create="if_needed", write="truncate", fmt=fmt)
 
 
 # ---------------------------------------------------------------- weather

@@ -195,9 +195,9 @@ class AuctionFeatureModel:
     buckets: int
 
     def save(self, path: str) -> None:
-        self.category_stats.write.mode("overwrite").parquet(f"{path}/category_stats")
-        self.range_stats.write.mode("overwrite").parquet(f"{path}/range_stats")
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.category_stats.write.mode("errorifexists").parquet(f"{path}/category_stats")
+        self.range_stats.write.mode("errorifexists").parquet(f"{path}/range_stats")
+        self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
 
     @staticmethod
     def load(spark: SparkSession, path: str, buckets: int) -> AuctionFeatureModel:

@@ -58,7 +58,7 @@ def daily_bidder_sketches_merged_job(spark: SparkSession, folder: str) -> DataFr
     """Store the daily sketches as a table in the shared folder, then merge them."""
     path = scratch_path(spark, "daily_bidder_sketches")
     daily_bidder_sketches(read_table(spark, folder, "bids"), read_table(spark, folder, "auctions")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(path)
     return merge_bidder_sketches(spark.read.parquet(path))
 
@@ -101,7 +101,7 @@ def quantiles_from_sketches(sketches: DataFrame, k: int = KLL_K) -> DataFrame:
 
 def bid_price_quantiles_from_daily_sketches_job(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "daily_price_sketches")
-    daily_price_sketches(read_table(spark, folder, "bids")).write.mode("overwrite").parquet(path)
+    daily_price_sketches(read_table(spark, folder, "bids")).write.mode("errorifexists").parquet(path)
     return quantiles_from_sketches(spark.read.parquet(path))
 
 

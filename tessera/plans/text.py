@@ -27,7 +27,7 @@ def word_count(documents: DataFrame) -> DataFrame:
 def write_word_counts(counts: DataFrame, path: str) -> None:
     """Text files of 'word: count' lines."""
     counts.select(F.concat_ws(": ", "word", F.col("count").cast("string")).alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(path)
 
 
@@ -105,7 +105,7 @@ def windowed_comment_word_count(edits: DataFrame, window_us: int = 10 * MINUTE)
 
 def write_one_file_per_window(counts: DataFrame, path: str) -> None:
     """One output file per window: rows of a window go to one task, one folder per window."""
-    counts.repartition("window_start").write.mode("overwrite").partitionBy("window_start").json(path)
+    counts.repartition("window_start").write.mode("errorifexists").partitionBy("window_start").json(path)
 
 
 def windowed_comment_word_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ FORMAT_OPTIONS = {
 }
 
 
-def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", compression: str | None = None) -> None:
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     w = df.write.mode(mode).format(FORMATS[fmt]).options(**FORMAT_OPTIONS.get(fmt, {}))
     if compression:
         w = w.option("compression", compression)
@@ -117,7 +117,7 @@ def match_files(spark: SparkSession, pattern: str, empty: str = "disallow") -> D
 
 
 # ---------------------------------------------------------------- table writes
-def write_table(df: DataFrame, path: str, create: str = "if_needed", write: str = "truncate", fmt: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, create: str = "if_needed", write: str = "append", fmt: str = "parquet") -> None:
     """Write ``df`` as the table at ``path``.
 
     create: 'if_needed' or 'never' (the table must exist).  write:

@@ -97,11 +97,18 @@ def test_inter_bid_gaps_in_event_time_order(spark, sf01, tmp_path):
     from tessera.sources.tables import SCHEMAS
     from tessera.streaming.sources import drain_to_parquet, watch_folder
     from tessera.streaming.state import inter_bid_gaps_in_order
+    from pyspark.sql import functions as F
 
     b_in, out, ckpt = str(tmp_path / "bids_in"), str(tmp_path / "gaps"), str(tmp_path / "ck")
     bids = read_table(spark, sf01, "bids")
-    # Bids arrive in arrival order, not event-time order.
-    write_format(bids.repartitionByRange(4, "arrival").sortWithinPartitions("arrival"), b_in, "parquet")
+    # Bids arrive in arrival order, not event-time order: four files written
+    # one after another, each the next slice of arrival time.
+    lo, hi = bids.agg(F.min("arrival"), F.max("arrival")).first()
+    step = (hi - lo) / 4
+    for k in range(4):
+        a, b = lo + step * k, (lo + step * (k + 1)) if k < 3 else hi + step
+        part = bids.where((F.col("arrival") >= F.lit(a)) & (F.col("arrival") < F.lit(b)))
+        write_format(part.coalesce(1).sortWithinPartitions("arrival"), b_in, "parquet", mode="append")
 
     def run():
         return drain_to_parquet(inter_bid_gaps_in_order(watch_folder(spark, b_in, SCHEMAS["bids"], max_files_per_trigger=1)), out, ckpt)
