@@ -46,7 +46,9 @@ GROUP BY word
 def tfidf(documents: DataFrame) -> DataFrame:
     """tf * ln(N / df) for every (word, document); words are ASCII letter runs, lower-cased."""
     n_docs = documents.select("doc_id").distinct().agg(F.count("*")).scalar()
-    w = documents.select("doc_id", words(F.lower("text"), ASCII_WORD).alias("__w"))
+    # Words are found first and lower-cased after, so lower-casing can never
+    # turn a non-ASCII letter into part of a word.
+    w = documents.select("doc_id", F.transform(words("text", ASCII_WORD), lambda x: F.lower(x)).alias("__w"))
     toks = w.select("doc_id", F.size("__w").alias("doc_len"), F.explode("__w").alias("word"))
     per_doc = toks.groupBy("doc_id", "doc_len", "word").agg(F.count("*").alias("c"))
     df_ = per_doc.groupBy("word").agg(F.count("*").alias("df"))
@@ -62,7 +64,8 @@ def tfidf_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TFIDF_SQL = r"""
-WITH t AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[A-Za-z'']+')) AS word FROM documents),
+WITH t AS (SELECT doc_id, unnest(list_transform(regexp_extract_all(text, '[A-Za-z'']+'), lambda w: lower(w))) AS word
+           FROM documents),
 c AS (SELECT doc_id, word, count(*) AS c FROM t GROUP BY ALL),
 l AS (SELECT *, sum(c) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY word) AS df FROM c)
 SELECT word, doc_id, (c / n) * ln((SELECT count(DISTINCT doc_id) FROM documents) / df) AS tfidf FROM l

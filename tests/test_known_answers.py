@@ -85,3 +85,10 @@ def test_new_sellers_join_per_window(spark):
     auctions = _auctions(spark).withColumn("dateTime", F.lit(T0 + dt.timedelta(seconds=3)))
     got = A.new_sellers_per_window(people, auctions).count()
     assert got == 10
+
+
+def test_tfidf_finds_words_before_lowercasing(spark):
+    # Made-up text: the Kelvin sign lower-cases to an ASCII k but is not an ASCII letter.
+    docs = spark.createDataFrame([(1, "Kelvin ok"), (2, "ok")], "doc_id long, text string")
+    got = {(r.word, r.doc_id) for r in X.tfidf(docs).collect()}
+    assert got == {("elvin", 1), ("ok", 1), ("ok", 2)}
