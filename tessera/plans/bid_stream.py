@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import HOUR, SECOND, add_micros, fixed_window_start, micros
-from tessera.operators.eventtime import LATE, count_panes, lateness_label, with_arrival_watermark
+from tessera.operators.eventtime import LATE, count_panes, greedy_intervals, lateness_label, with_arrival_watermark
 from tessera.operators.scan import Prefix, running
 from tessera.plans.common import BID_KEY, distinct_rows, window_start_sql
 from tessera.sources.tables import read_table
@@ -125,76 +125,11 @@ FROM p
 
 
 # ---------------------------------------------------------------- processing-time panes
-def _panes_of(groups: np.ndarray, arrivals: np.ndarray, delay_us: int):
-    """Greedy panes over rows sorted by (group, arrival): one pane per opening row."""
-    out_g, out_s, out_c = [], [], []
-    bounds = np.flatnonzero(np.diff(groups)) + 1
-    for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, len(groups)]):
-        a = arrivals[lo:hi]
-        i = 0
-        while i < len(a):
-            j = int(np.searchsorted(a, a[i] + delay_us, side="left"))
-            out_g.append(lo)
-            out_s.append(a[i])
-            out_c.append(j - i)
-            i = j
-    return np.asarray(out_g, dtype=np.int64), np.asarray(out_s, dtype=np.int64), np.asarray(out_c, dtype=np.int64)
-
-
-def _pane_fold(delay_us: int):
-    def fold(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            same_as_last = (pdf["bidder"] == pdf["bidder"].iloc[-1]) & (pdf["burst"] == pdf["burst"].iloc[-1])
-            done, carry = pdf[~same_as_last], pdf[same_as_last]
-            if not done.empty:
-                yield _emit(done, delay_us)
-        if carry is not None and not carry.empty:
-            yield _emit(carry, delay_us)
-
-    return fold
-
-
-def _emit(pdf: pd.DataFrame, delay_us: int) -> pd.DataFrame:
-    bidder, burst = pdf["bidder"].to_numpy(), pdf["burst"].to_numpy()
-    change = np.r_[False, (bidder[1:] != bidder[:-1]) | (burst[1:] != burst[:-1])]
-    codes = np.cumsum(change)
-    first_row, starts, counts = _panes_of(codes, pdf["a_us"].to_numpy(), delay_us)
-    return pd.DataFrame({
-        "bidder": pdf["bidder"].to_numpy()[first_row] if len(first_row) else np.array([], dtype=np.int64),
-        "pane_us": starts,
-        "bid_count": counts,
-    })
-
-
 def bidder_processing_time_counts(bids: DataFrame, delay_us: int = 10 * SECOND) -> DataFrame:
-    """Bids per bidder in panes that close ``delay`` after their first arrival.
-
-    A gap of at least ``delay`` between consecutive arrivals always opens a
-    new pane, so each bidder's arrivals are first cut into bursts at such
-    gaps (a bucketed scan).  Rows are then hash-partitioned by burst and
-    sorted, and one vectorised pass per partition folds the panes; only a
-    burst (never a whole bidder) has to sit in one task.
-    """
+    """Bids per bidder in panes that close ``delay`` after their first arrival (arrival = processing time)."""
     b = bids.select("bidder", micros("arrival").alias("a_us"))
-    order = [F.col("a_us")]
-    bucket = F.floor(F.col("a_us") / F.lit(HOUR))
-    b = running(b, ["bidder"], order, bucket, [Prefix("__prev", "max", F.col("a_us"), inclusive=False, peers=True)])
-    b = b.withColumn(
-        "__mark", F.when(F.col("__prev").isNull() | (F.col("a_us") - F.col("__prev") >= delay_us), F.col("a_us"))
-    )
-    b = running(b, ["bidder"], order, bucket, [Prefix("burst", "max", F.col("__mark"), peers=True)])
-    sorted_bursts = (
-        b.select("bidder", "burst", "a_us")
-        .repartition("bidder", "burst")
-        .sortWithinPartitions("bidder", "burst", "a_us")
-    )
-    panes = sorted_bursts.mapInPandas(_pane_fold(delay_us), "bidder long, pane_us long, bid_count long")
-    return panes.select("bidder", F.timestamp_micros("pane_us").alias("pane_start"), "bid_count")
+    panes = greedy_intervals(b, "bidder", "a_us", delay_us)
+    return panes.select("bidder", F.timestamp_micros("start_us").alias("pane_start"), F.col("rows").alias("bid_count"))
 
 
 def bidder_processing_time_counts_job(spark: SparkSession, folder: str) -> DataFrame:

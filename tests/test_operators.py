@@ -136,3 +136,13 @@ def test_late_data_labels_known_answer(spark):
 def test_periodic_impulse(spark):
     got = C.periodic_impulse(spark, "2026-03-02 00:00:00", "2026-03-02 00:00:10", 2_000_000).count()
     assert got == 5
+
+
+def test_dedupe_per_key_with_expiry(spark):
+    from tessera.operators.eventtime import dedupe_per_key
+
+    # Made-up events: key 1 repeats at 0, 3, 9, 10, 25 s with a 10 s expiry.
+    rows = [(1, T0 + dt.timedelta(seconds=s), f"v{s}") for s in [0, 3, 9, 10, 25]] + [(2, T0, "w0"), (2, T0, "a0")]
+    df = spark.createDataFrame(rows, "key long, ts timestamp, v string")
+    got = sorted((r.key, r.v) for r in dedupe_per_key(df, "key", "ts", 10_000_000).collect())
+    assert got == [(1, "v0"), (1, "v10"), (1, "v25"), (2, "a0")]
