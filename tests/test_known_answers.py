@@ -92,3 +92,13 @@ def test_tfidf_finds_words_before_lowercasing(spark):
     docs = spark.createDataFrame([(1, "Kelvin ok"), (2, "ok")], "doc_id long, text string")
     got = {(r.word, r.doc_id) for r in X.tfidf(docs).collect()}
     assert got == {("elvin", 1), ("ok", 1), ("ok", 2)}
+
+
+def test_new_sellers_on_two_watermarked_streams(spark, tmp_path):
+    p_in, a_in = str(tmp_path / "p"), str(tmp_path / "a")
+    write_format(_people(spark), p_in, "parquet")
+    write_format(_auctions(spark).withColumn("dateTime", F.lit(T0 + dt.timedelta(seconds=3))), a_in, "parquet")
+    people = watch_folder(spark, p_in, SCHEMAS["people"]).withWatermark("dateTime", "1 minute")
+    auctions = watch_folder(spark, a_in, SCHEMAS["auctions"]).withWatermark("dateTime", "1 minute")
+    got = drain_to_parquet(A.new_sellers_per_window(people, auctions), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert got.count() == 10
