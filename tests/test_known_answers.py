@@ -102,3 +102,23 @@ def test_new_sellers_on_two_watermarked_streams(spark, tmp_path):
     auctions = watch_folder(spark, a_in, SCHEMAS["auctions"]).withWatermark("dateTime", "1 minute")
     got = drain_to_parquet(A.new_sellers_per_window(people, auctions), str(tmp_path / "out"), str(tmp_path / "ck"))
     assert got.count() == 10
+
+
+def test_word_count_text_and_one_file_per_window(spark, sf01, tmp_path):
+    import os
+
+    from tessera.sources.tables import read_table
+
+    counts = X.word_count(read_table(spark, sf01, "documents"))
+    X.write_word_counts(counts, str(tmp_path / "wc"))
+    lines = spark.read.text(str(tmp_path / "wc"))
+    assert lines.count() == counts.count()
+    assert lines.where(~F.col("value").rlike(r"^.+: [0-9]+$")).count() == 0
+
+    per_window = X.windowed_comment_word_count(read_table(spark, sf01, "wiki_edits"))
+    X.write_one_file_per_window(per_window, str(tmp_path / "ww"))
+    folders = [d for d in os.listdir(tmp_path / "ww") if d.startswith("window_start=")]
+    assert len(folders) == per_window.select("window_start").distinct().count()
+    for d in folders:
+        data = [f for f in os.listdir(tmp_path / "ww" / d) if f.startswith("part-")]
+        assert len(data) == 1
