@@ -30,8 +30,8 @@ MAX_REPEAT_PERCENT = 20
 class Band(NamedTuple):
     """Accepted range of each measure for one script."""
 
-    min_chars_per_token: float
-    max_chars_per_token: float
+    min_letters_per_token: float  # letters alone, so that signs and digits lower it
+    max_letters_per_token: float
     max_byte_share: float  # tokens that spell a single byte
     min_entropy_share: float  # entropy of the tokens, of the most that so many tokens can have
 
@@ -46,16 +46,18 @@ SCRIPTS = {
     "east_asian": [(0xE3, 0xED), (0xF0, 0xF0)],
 }
 BANDS = {
-    "latin": Band(1.75, 8.0, 0.10, 0.45),
+    "latin": Band(1.75, 8.0, 0.10, 0.40),
     "greek_cyrillic": Band(1.0, 8.0, 0.30, 0.45),
     "semitic": Band(0.6, 8.0, 0.70, 0.35),
     "indic": Band(0.3, 8.0, 0.95, 0.25),
     "east_asian": Band(0.3, 4.0, 0.95, 0.25),
     "none": Band(0.3, 8.0, 1.0, 0.0),
 }
+#: A text of n tokens may miss the lower fertility bound by this over sqrt(n): short texts scatter.
+SLACK = 2.0
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-    "n_tokens long, chars_per_token double, byte_share double, entropy_share double"
+    "n_tokens long, letters_per_token double, byte_share double, entropy_share double"
 )
 
 
@@ -98,6 +100,7 @@ def measure(documents: DataFrame, vocabulary: str) -> DataFrame:
         spells = np.array([model.is_byte(k) for k in range(len(model))])
         hasher, blank, symbol = ByteHasher(), byte_table(BLANKS), byte_table(SYMBOLS)
         begins = ~byte_table(bytes(range(0x80, 0xC0)))  # bytes that begin a code point
+        letter = begins & byte_table(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0x100)]))
         scripts = [*SCRIPTS, "none"]
         script_of = np.full(256, len(SCRIPTS))
         for k, ranges in enumerate(SCRIPTS.values()):
@@ -123,7 +126,7 @@ def measure(documents: DataFrame, vocabulary: str) -> DataFrame:
                     np.diff(at), chars, _sums(symbol[data], rows),
                     np.array([_repeated_lines(raw[a:b]) for a, b in zip(rows, rows[1:])], np.int64),
                     np.array([_repeats(words[a:b], REPEAT_WINDOW) for a, b in zip(at, at[1:])], np.int64),
-                    np.array(scripts, object)[script], n_tokens, chars / np.maximum(n_tokens, 1), _sums(spells[tokens], bounds) / np.maximum(n_tokens, 1), entropy,
+                    np.array(scripts, object)[script], n_tokens, _sums(letter[data], rows) / np.maximum(n_tokens, 1), _sums(spells[tokens], bounds) / np.maximum(n_tokens, 1), entropy,
                 ])
             if parts:
                 made = [pa.array(np.concatenate(x)) for x in zip(*parts)]
@@ -141,7 +144,8 @@ def judge(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFrame:
     for script, band in bands.items():
         inside |= (
             (F.col("script") == script)
-            & F.col("chars_per_token").between(band.min_chars_per_token, band.max_chars_per_token)
+            & (F.col("letters_per_token") + SLACK / F.sqrt("n_tokens") >= band.min_letters_per_token)
+            & (F.col("letters_per_token") <= band.max_letters_per_token)
             & (F.col("byte_share") <= band.max_byte_share)
             & (F.col("entropy_share") >= band.min_entropy_share)
         )
@@ -154,5 +158,5 @@ def quality_rules_job(spark: SparkSession, folder: str, vocabulary: str | None =
     out = judge(measure(documents, vocabulary or piece_vocabulary()))
     return out.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "script", "n_tokens", "chars_per_token", "byte_share", "entropy_share",
+        "script", "n_tokens", "letters_per_token", "byte_share", "entropy_share",
     )
