@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.word_memo import WordMemo
-from tessera.llm.words import BLANKS, ByteHasher, U, as_text, byte_table, held_out, text_chunks, word_bounds
+from tessera.llm.words import BLANKS, ByteHasher, U, as_text, byte_table, extended, held_out, text_chunks, word_bounds
 
 TEXTS_PER_LANGUAGE = 2_000  # that a fit uses at most, those with the smallest hashes
 ORDER = 5
@@ -130,8 +130,7 @@ def cross_entropies(documents: DataFrame, models: LetterModels) -> DataFrame:
                 yield pa.record_batch([*(batch.column(names.index(c)) for c in names), n, pa.array(known[best], pa.string()), bits, lead], [*names, "n_letters", "best", "bits", "lead"])
 
     kept = documents.select(*names, "text")
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema if f.name != "text")
-    return kept.mapInArrow(run, fields + "n_letters long, best string, bits double, lead double")
+    return kept.mapInArrow(run, extended(kept.schema, "n_letters long, best string, bits double, lead double"))
 
 
 def identify(documents: DataFrame, labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.elias_fano import EliasFano, encode
 from tessera.llm.shared_arrays import read_arrays, write_arrays
-from tessera.llm.words import BLANKS, END, ByteHasher, U, as_text, byte_table, held_out, mix, text_chunks, word_bounds
+from tessera.llm.words import BLANKS, END, ByteHasher, U, as_text, byte_table, extended, held_out, mix, text_chunks, word_bounds
 from tessera.session import scratch_path
 
 GRAIN = 1024  # steps of a stored logarithm to base 2, per unit
@@ -218,8 +218,7 @@ class LanguageModel:
                     yield pa.record_batch([*(batch.column(names.index(c)) for c in names), *map(np.concatenate, zip(*parts))], [*names, "n_tokens", "n_known", "base_score", "score"])
 
         kept = documents.select(*names, "text")
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "text")
-        return kept.mapInArrow(run, f"{fields}, n_tokens long, n_known long, base_score double, score double")
+        return kept.mapInArrow(run, extended(kept.schema, "n_tokens long, n_known long, base_score double, score double"))
 
 
 def train(texts: DataFrame, order: int = 3, prior: float = 8.0, per_file: int = PER_FILE) -> LanguageModel:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.word_memo import WordMemo
-from tessera.llm.words import BLANKS, ByteHasher, as_text, byte_table, text_chunks, windows, word_bounds
+from tessera.llm.words import BLANKS, ByteHasher, as_text, byte_table, extended, text_chunks, windows, word_bounds
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -133,8 +133,7 @@ def measure(documents: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.record_batch([*(batch.column(names.index(c)) for c in names), *made], [*names, *(m.split()[0] for m in MEASURES.split(", "))])
 
     kept = documents.select(*names, "text")
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema if f.name != "text")
-    return kept.mapInArrow(run, fields + MEASURES)
+    return kept.mapInArrow(run, extended(kept.schema, MEASURES))
 
 
 def judge(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFrame:
@@ -152,6 +151,12 @@ def judge(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFrame:
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
 
 
+def keep_good(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The documents that pass, unchanged."""
+    rows = documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    return judge(measure(rows, vocabulary or piece_vocabulary())).where("kept").select("row.*")
+
+
 def quality_rules_job(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Measures and verdict for every document of ``folder``."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

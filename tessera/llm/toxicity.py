@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.word_memo import WordMemo
-from tessera.llm.words import ByteHasher, U, as_text, byte_table, held_out, text_chunks, word_bounds
+from tessera.llm.words import ByteHasher, U, as_text, byte_table, extended, held_out, text_chunks, word_bounds
 
 TRAINING_TEXTS = 20_000  # labelled texts that a fit uses at most, those with the smallest hashes
 BEGINNINGS = 1_000_000  # word beginnings that a model keeps at most, the most frequent
@@ -126,8 +126,7 @@ def margins(documents: DataFrame, model: Spelling) -> DataFrame:
                 yield pa.record_batch([*(batch.column(names.index(c)) for c in names), pa.array(np.concatenate(parts))], [*names, "margin"])
 
     kept = documents.select(*names, "text")
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema if f.name != "text")
-    return kept.mapInArrow(run, fields + "margin double")
+    return kept.mapInArrow(run, extended(kept.schema, "margin double"))
 
 
 def _feature(margin: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 U = np.uint64
 BLANKS = b" \t\n\x0b\x0c\r"  # what separates words: \x20 and \x09-\x0D
@@ -111,3 +112,8 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
 def as_text(values: pa.RecordBatch, name: str = "text") -> pa.Array:
     """The named text column of a record batch."""
     return values.column(values.schema.get_field_index(name))
+
+
+def extended(schema: T.StructType, more: str) -> T.StructType:
+    """The columns of ``schema`` but ``text``, and those that ``more`` declares."""
+    return T.StructType([f for f in schema if f.name != "text"] + T.StructType.fromDDL(more).fields)
