@@ -73,7 +73,7 @@ class Tokens:
         self.hasher, self.blank = ByteHasher(), byte_table(BLANKS)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.model.encode_batch(texts, add_special_tokens=False)]
+        return [x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, bounds of the rows' ids): each text's ids and one end."""

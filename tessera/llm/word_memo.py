@@ -16,11 +16,11 @@ from tessera.llm.words import U
 class WordMemo:
     """Rows of numbers by word hash; ``compute`` makes them for a list of words (bytes).
 
-    At most about ``limit`` words stay; beyond that the memo starts anew, which
+    At most about ``limit`` words stay, some 40 bytes each; beyond that the memo starts anew, which
     costs time and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Sequence[int]]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], Sequence[Sequence[int]]], limit: int = 2_000_000):
         self.compute, self.limit = compute, limit
         self._clear()
 
