@@ -60,8 +60,8 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
 class Tokens:
     """Token ids of text columns; each run of blanks with the word after it is encoded once and remembered.
 
-    The tokeniser never joins a word with the blanks after it, so the ids of a
-    text are those of its parts.
+    The tokeniser never joins a word with the blanks, or a letter or digit with
+    the stop or comma, that follow it, so the ids of a text are those of its parts.
     """
 
     def __init__(self, vocabulary: str, end: int):
@@ -71,6 +71,7 @@ class Tokens:
         self.model, self.end = Tokenizer.from_file(vocabulary), end
         self.memo = WordMemo(lambda parts: self._encode([p.decode("utf-8", "replace") for p in parts]))
         self.hasher, self.blank = ByteHasher(), byte_table(BLANKS)
+        self.stop, self.plain = byte_table(b".,"), byte_table(bytes([*range(48, 58), *range(65, 91), *range(97, 123)]))
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -81,7 +82,7 @@ class Tokens:
         for first, data, rows in text_chunks(texts):
             blank = self.blank[data]
             begins = np.zeros(len(data) + 1, bool)
-            begins[1:-1] = blank[1:] & ~blank[:-1]
+            begins[1:-1] = (blank[1:] & ~blank[:-1]) | (self.stop[data[1:]] & self.plain[data[:-1]])
             begins[rows] = True
             starts = np.flatnonzero(begins[:-1])
             ends = np.append(starts[1:], len(data))[: len(starts)]
