@@ -596,23 +596,20 @@ FROM s GROUP BY bidder, sid
 
 # ---------------------------------------------------------------- auction close summary
 def auction_close_summary(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    a = auctions.select(
-        F.col("id").alias("auction"), "seller", "expires", "reserve", F.col("dateTime").alias("__start")
-    )
-    b = distinct_rows(bids).select(
-        F.col("auction").alias("__bid_auction"), "bidder", "price", F.col("dateTime").alias("__t"),
-        "extra", "arrival",
-    )
-    j = a.join(
-        b,
-        (a.auction == b.__bid_auction) & (b.__t >= a.__start) & (b.__t < a.expires),
-        "left",
-    )
-    g = j.groupBy("auction", "seller", "expires", "reserve").agg(
-        F.count("__bid_auction").alias("bids"),
-        F.countDistinct("bidder").alias("bidders"),
-        F.max("price").alias("top_price"),
-    )
+    """Bids within each auction's time, counted; auctions without one keep zeros.
+
+    Only the counts are joined outward.  Bids meet their auction in an inner
+    join followed by a rebalance, so that a hot auction can be split, and are
+    reduced per bidder before they meet per auction.
+    """
+    a = auctions.select(F.col("id").alias("auction"), "seller", "expires", "reserve", F.col("dateTime").alias("__start"))
+    b = distinct_rows(bids).select(F.col("auction").alias("__bid_auction"), "bidder", "price", F.col("dateTime").alias("__t"))
+    spans = a.select("auction", "__start", "expires").distinct()
+    inside = b.join(spans, (b.__bid_auction == spans.auction) & (b.__t >= spans.__start) & (b.__t < spans.expires))
+    counts = inside.hint("rebalance").groupBy("auction", "__start", "expires").agg(
+        F.count("*").alias("bids"), F.countDistinct("bidder").alias("bidders"), F.max("price").alias("top_price")
+    )
+    g = a.join(counts, ["auction", "__start", "expires"], "left").fillna(0, ["bids", "bidders"])
     return g.select(
         "auction", "seller", "expires", "bids", "bidders", "top_price",
         F.coalesce(F.col("top_price") >= F.col("reserve"), F.lit(False)).alias("met_reserve"),

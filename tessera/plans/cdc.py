@@ -292,9 +292,9 @@ def profile_rule_failures() -> dict[str, Column]:
     card, state = F.col("creditCard"), F.col("state")
     return {
         "name": name.isNull() | (F.trim(name) == ""),
-        "email": email.isNotNull() & ~email.rlike(r"^[^@]+@[^@]*\.[^@]*$"),
-        "card": card.isNotNull() & ~card.rlike(r"^[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}$"),
-        "state": state.isNull() | ~state.rlike(r"^[A-Z]{2}$"),
+        "email": email.isNotNull() & ~email.rlike(r"^[^@]+@[^@]*\.[^@]*\z"),
+        "card": card.isNotNull() & ~card.rlike(r"^[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}\z"),
+        "state": state.isNull() | ~state.rlike(r"^[A-Z]{2}\z"),
     }
 
 

@@ -48,10 +48,11 @@ def valid_bids_for_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 def winners(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Winning bid per auction: highest price, then earliest dateTime, then smallest bidder.
 
-    ``max_by`` is a partially aggregated fold, so repeated bids change nothing
-    and a hot auction is reduced map-side before the shuffle.
+    Rebalancing the joined rows frees the join from the grouping's partitioning,
+    so adaptive execution can split a hot auction; each task then reduces its
+    part before the second shuffle.
     """
-    v = valid_bids_for_auctions(auctions, bids)
+    v = valid_bids_for_auctions(auctions, bids).hint("rebalance")
     rank_key = F.struct(F.col("price"), -micros("dateTime"), -F.col("bidder"))
     w = v.groupBy("auction", "seller", "category", "expires").agg(
         F.max_by(F.struct("bidder", "price", "dateTime"), rank_key).alias("w")

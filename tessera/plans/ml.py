@@ -141,7 +141,7 @@ def embedding_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- online clusters
-def embedding_online_clusters(embeddings: DataFrame, batches: int = 10, k: int | None = None) -> DataFrame:
+def embedding_online_clusters(embeddings: DataFrame, batches: int = 10) -> DataFrame:
     """Mini-batch k-means in vec_id order: each batch is assigned to the current centres, then the
     centres move to the running mean of everything assigned so far.
 
@@ -158,7 +158,7 @@ def embedding_online_clusters(embeddings: DataFrame, batches: int = 10, k: int |
     e = e.withColumn("batch", ((F.col("vec_id") - F.lit(bounds.lo)) / F.lit(span)).cast("int"))
     first = e.where(F.col("batch") == 0)
     sums = centroids(first.where(F.col("label").isNotNull()), "label", "v")
-    sums = sums.join(first.groupBy("label").count(), "label")
+    sums = sums.withColumn("count", F.lit(0).cast("long"))  # starting points; the first batch is yet to be counted
     outputs = []
     for b in range(batches):
         model = _model(sums.select("label", "centroid"), "label")

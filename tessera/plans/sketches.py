@@ -140,7 +140,7 @@ def frequent_bidders_count_min(
     total = bids.agg(F.count("*")).scalar()
     who = bids.select("bidder").distinct().select("bidder", d).withColumn("__b", cell(F.col("bidder")))
     # The sketch has at most depth * width rows whatever the input size.
-    est = who.join(F.broadcast(sketch), rows).groupBy("bidder").agg(F.min("__n").alias("bids_estimate"))
+    est = who.join(sketch, rows).groupBy("bidder").agg(F.min("__n").alias("bids_estimate"))
     return est.where(F.col("bids_estimate") >= F.lit(phi) * total)
 
 
@@ -152,13 +152,14 @@ def frequent_bidders_count_min_job(spark: SparkSession, folder: str) -> DataFram
 def bid_sample_per_auction(bids: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """Uniform sample without replacement of ``n`` rows per auction (all rows if fewer).
 
-    Each row gets a seeded random key and the ``n`` smallest keys per auction
-    are kept; Spark limits each map partition to ``n`` rows per auction
-    before the shuffle, so a hot auction ships at most ``n`` rows per task.
+    Rows are ranked by a hash of the seed, the row and its copy number, so the
+    same rows give the same sample however they are laid out.  Spark limits each
+    map partition to ``n`` rows per auction before the shuffle.
     """
-    keyed = bids.withColumn("__r", F.rand(seed))
-    w = Window.partitionBy("auction").orderBy("__r")
-    return keyed.withColumn("__k", F.row_number().over(w)).where(F.col("__k") <= n).drop("__r", "__k")
+    columns = bids.columns
+    copies = bids.groupBy(*columns).agg(F.count("*").alias("__n")).select(*columns, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    w = Window.partitionBy("auction").orderBy(F.xxhash64(F.lit(seed), *columns, "__copy"), *columns, "__copy")
+    return copies.withColumn("__k", F.row_number().over(w)).where(F.col("__k") <= n).select(*columns)
 
 
 def bid_sample_per_auction_job(spark: SparkSession, folder: str) -> DataFrame:

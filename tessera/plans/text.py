@@ -51,7 +51,7 @@ def tfidf(documents: DataFrame) -> DataFrame:
     w = documents.select("doc_id", F.transform(words("text", ASCII_WORD), lambda x: F.lower(x)).alias("__w"))
     toks = w.select("doc_id", F.size("__w").alias("doc_len"), F.explode("__w").alias("word"))
     per_doc = toks.groupBy("doc_id", "doc_len", "word").agg(F.count("*").alias("c"))
-    df_ = per_doc.groupBy("word").agg(F.count("*").alias("df"))
+    df_ = per_doc.groupBy("word").agg(F.sum((F.col("c") > 0).cast("long")).alias("df"))  # reads c, so both uses share one shuffle
     j = per_doc.join(df_, "word")
     return j.select(
         "word", "doc_id",

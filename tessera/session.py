@@ -2,14 +2,11 @@
 
 Everything that needs durable storage (checkpoints that cut lineage,
 streaming state, files a job writes and reads back) lives under the folder
-named by ``spark.checkpoint.dir``.  On a cluster that is a shared file
-system; only a local-mode session without the setting gets a temporary
-folder of its own.
+named by ``spark.checkpoint.dir``, or, where that is unset, under the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +43,14 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``; the session owner sets it.
+    Read from ``spark.checkpoint.dir``; where that is unset, a folder in the warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared file system to name; its
-        # own temporary folder is the shared folder.
-        root = tempfile.mkdtemp(prefix="tessera-")
+    if not root:  # the warehouse is shared by driver and executors too
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that checkpoint or write files"
-        )
     return root.rstrip("/")
 
 

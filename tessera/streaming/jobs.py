@@ -9,8 +9,6 @@ batch after a crash adds nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +27,12 @@ def enrich_bids_with_category(bids: DataFrame, auctions: DataFrame, categories:
     """Each bid with its auction's category and the category's name; nothing is dropped.
 
     Works on a streaming ``bids``: the joins are stream-static left joins.
-    The categories table is fixed-size (one row per category), so it is
-    broadcast; auctions are joined by key.
+    Spark broadcasts whichever table proves small.
     """
     a = auctions.select(F.col("id").alias("__aid"), "category")
     c = categories.select(F.col("id").alias("__cid"), F.col("name").alias("category_name"))
     j = bids.join(a, bids.auction == a.__aid, "left")
-    j = j.join(F.broadcast(c), j.category == c.__cid, "left")
+    j = j.join(c, j.category == c.__cid, "left")
     return j.select("auction", "bidder", "price", "dateTime", "category", "category_name")
 
 
@@ -61,34 +58,41 @@ def currency_conversion_stream_job(spark: SparkSession, folder: str) -> DataFram
 
 
 # ---------------------------------------------------------------- exactly-once bid ingest
-def _stored_keys(spark: SparkSession, table: str) -> DataFrame | None:
+def _stored(rows: DataFrame, table: str) -> DataFrame | None:
+    """What ``table`` holds for the event dates of ``rows``; null before its first batch."""
     try:
-        return spark.read.parquet(table).select(*BID_KEY, "event_date")
+        stored = rows.sparkSession.read.parquet(table)
     except AnalysisException:
         return None
+    dates = [r.event_date for r in rows.select("event_date").distinct().collect()]  # a batch spans few days
+    known = [d for d in dates if d is not None]
+    return stored.where(F.col("event_date").isin(known) | F.col("event_date").isNull())
 
 
 def ingest_bid_batch(batch: DataFrame, batch_id: int, table: str, metrics: str) -> None:
     """Append the batch's new distinct bids (earliest arrival per bid) and record batch metrics.
 
-    Replaying a batch appends nothing twice: bids already stored are removed
-    by the anti-join, and the metrics row for a batch id is overwritten.
+    Replaying a batch appends nothing twice, as stored bids are left out.  Each
+    row keeps the id of the batch that brought it, so a replay counts the same
+    new bids and duplicates as the first run.
     """
-    spark = batch.sparkSession
     first = F.min_by(F.struct("extra", "arrival"), F.struct("arrival", "extra"))
     b = batch.groupBy(*BID_KEY).agg(first.alias("__f")).select(
         *BID_KEY, "__f.extra", "__f.arrival", utc_date("dateTime").alias("event_date")
     )
-    stored = _stored_keys(spark, table)
-    new = b if stored is None else b.join(stored, [*BID_KEY, "event_date"], "left_anti")
-    new = new.persist()
+    key, stored, before = [*BID_KEY, "event_date"], _stored(b, table), 0
+    new = b
+    if stored is not None:
+        before = b.join(stored.where(F.col("batch_id") == batch_id), key, "left_semi").count()
+        new = b.join(stored, key, "left_anti")
+    new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
     added = new.count()
     if added:
         new.write.mode("append").partitionBy("event_date").parquet(table)
     new.unpersist()
     stats = batch.agg(F.count("*").alias("input_rows")).select(
         F.lit(batch_id).cast("long").alias("batch_id"), "input_rows",
-        (F.col("input_rows") - F.lit(added)).alias("dropped_duplicates"),
+        (F.col("input_rows") - F.lit(before + added)).alias("dropped_duplicates"),
     )
     stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(metrics)
 
@@ -106,11 +110,9 @@ def start_bid_ingest(spark: SparkSession, source: str, table: str, checkpoint: s
 
 
 def run_bid_ingest(spark: SparkSession, source: str, table: str, checkpoint: str, metrics: str,
-                   max_files_per_trigger: int | None = None, timeout_s: int = 600) -> DataFrame:
-    q = start_bid_ingest(spark, source, table, checkpoint, metrics, max_files_per_trigger)
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest all files that are there, however long it takes, and read the table."""
+    start_bid_ingest(spark, source, table, checkpoint, metrics, max_files_per_trigger).awaitTermination()
     return spark.read.parquet(table)
 
 
@@ -127,25 +129,34 @@ def typed_game_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.trim(f.getItem(1)).alias("team"),
         F.trim(f.getItem(2)).try_cast("int").alias("score"),
         F.timestamp_millis(F.trim(f.getItem(3)).try_cast("bigint")).alias("event_time"),
-        "arrival",
+        "arrival", "line",
     ).withColumn("event_date", utc_date("event_time"))
     quarantine = d.where(F.col("__reason").isNotNull()).select("line", "arrival", F.col("__reason").alias("reason"))
     return events, quarantine
 
 
+def ingest_game_lines(batch: DataFrame, events_table: str, quarantine_table: str) -> None:
+    """Append the batch's lines that are not stored yet, one per (line, arrival), to the table they belong to.
+
+    Looking at what is stored, rather than at a watermark, keeps lines however
+    late they come, and makes a replayed batch add nothing.
+    """
+    events, quarantine = typed_game_events(batch.dropDuplicates(["line", "arrival"]))
+    quarantine = quarantine.withColumn("event_date", utc_date("arrival"))
+    for rows, table in ((events, events_table), (quarantine, quarantine_table)):
+        stored = _stored(rows, table)
+        if stored is not None:
+            seen = stored.select(F.col("line").alias("__line"), F.col("arrival").alias("__arrival"))
+            rows = rows.join(seen, F.col("line").eqNullSafe(F.col("__line")) & F.col("arrival").eqNullSafe(F.col("__arrival")), "left_anti")
+        rows.write.mode("append").partitionBy("event_date").parquet(table)
+
+
 def run_game_line_ingest(
     spark: SparkSession, source: str, events_table: str, quarantine_table: str, checkpoint: str,
-    dedup_horizon: str = "1 hour", max_files_per_trigger: int | None = None, timeout_s: int = 600,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Watch ``source`` for files of (line, arrival) rows; append typed events and quarantined lines.
-
-    A repeated delivery shares its arrival, so deduplicating (line, arrival)
-    with a watermark on arrival keeps state bounded; both outputs use the
-    file sink's commit log, so a restart neither loses nor repeats rows.
-    """
+    """Watch ``source`` for files of (line, arrival) rows; append typed events and quarantined lines, each delivery once."""
     raw = watch_folder(spark, source, LINE_FILE_SCHEMA, "json", max_files_per_trigger)
-    once = raw.withWatermark("arrival", dedup_horizon).dropDuplicates(["line", "arrival"])
-    events, quarantine = typed_game_events(once)
-    drain_to_parquet(events, events_table, os.path.join(checkpoint, "events"), ["event_date"], timeout_s)
-    drain_to_parquet(quarantine, quarantine_table, os.path.join(checkpoint, "quarantine"), None, timeout_s)
+    sink = raw.writeStream.foreachBatch(lambda df, _: ingest_game_lines(df, events_table, quarantine_table))
+    sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(events_table)

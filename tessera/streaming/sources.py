@@ -34,17 +34,12 @@ def watch_folder(
 
 
 def drain_to_parquet(
-    stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None, timeout_s: int = 600
+    stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Run ``stream`` until all available input is processed (file sink, exactly once), then read the result."""
+    """Run ``stream`` until all available input is processed (file sink, exactly once), however long it takes, then read the result."""
     w = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if partition_by:
         w = w.partitionBy(*partition_by)
     q = w.start(path)
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"stream into {path} did not finish in {timeout_s}s")
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
     return stream.sparkSession.read.parquet(path)

@@ -43,12 +43,13 @@ CLOSE_SCHEMA = (
 
 
 def auction_events(
-    auctions: DataFrame, bids: DataFrame, static_auctions: DataFrame, lateness: str = "13 hours"
+    auctions: DataFrame, bids: DataFrame, static_auctions: DataFrame, lateness: str
 ) -> DataFrame:
     """One stream of auction openings and in-window bids with a common shape and event time ``t``.
 
     Both inputs carry a watermark ``lateness`` behind their event time; bids
-    later than that are dropped, earlier repeats are removed within it.
+    later than that are dropped and counted in the query's progress
+    (``numRowsDroppedByWatermark``); earlier repeats are removed within it.
     """
     if auctions.isStreaming:
         auctions = auctions.withWatermark("dateTime", lateness)
@@ -255,7 +256,7 @@ class InEventTimeOrder(StatefulProcessor):
         pass
 
 
-def inter_bid_gaps_in_order(bids: DataFrame, lateness: str = "13 hours") -> DataFrame:
+def inter_bid_gaps_in_order(bids: DataFrame, lateness: str) -> DataFrame:
     """Streaming inter-bid gaps per bidder, computed in event-time order."""
     _use_rocksdb(bids)
     once = bids.withWatermark("dateTime", lateness).dropDuplicatesWithinWatermark(["auction", "bidder", "price", "dateTime"])

@@ -26,7 +26,19 @@ def test_bid_ingest_replay_adds_nothing(spark, sf01, tmp_path):
     J.ingest_bid_batch(batch, 0, table, metrics)
     stored = spark.read.parquet(table)
     assert stored.count() == S.bid_dedup_within_watermark(batch).count()
-    assert spark.read.parquet(metrics).count() == 1
+    counted = spark.read.parquet(metrics).collect()
+    assert [(r.input_rows, r.dropped_duplicates) for r in counted] == [(500, 500 - stored.count())]
+
+
+def test_game_lines_hours_late_are_kept(spark, tmp_path):
+    """Made-up lines: the second file holds one that arrived five hours earlier, and a repeat."""
+    source, ends = str(tmp_path / "in"), [str(tmp_path / x) for x in ("events", "bad", "checkpoint")]
+    noon, seven = "2026-03-02 12:00:00", "2026-03-02 07:00:00"
+    for rows in ([("ann,red,4,1772452800000", noon)], [("bob,blue,7,1772434800000", seven), ("ann,red,4,1772452800000", noon), ("junk", seven)]):
+        spark.createDataFrame(rows, "line string, arrival string").selectExpr("line", "timestamp(arrival) AS arrival").coalesce(1).write.mode("append").json(source)
+        got = J.run_game_line_ingest(spark, source, *ends)
+    assert sorted((r.user, r.score) for r in got.collect()) == [("ann", 4), ("bob", 7)]
+    assert [r.line for r in spark.read.parquet(ends[1]).collect()] == ["junk"]
 
 
 def test_auction_closes_from_keyed_state_survive_restart(spark, sf01, tmp_path):
@@ -46,7 +58,7 @@ def test_auction_closes_from_keyed_state_survive_restart(spark, sf01, tmp_path):
 
     def run():
         events = auction_events(
-            watch_folder(spark, a_in, SCHEMAS["auctions"]), watch_folder(spark, b_in, SCHEMAS["bids"]), auctions
+            watch_folder(spark, a_in, SCHEMAS["auctions"]), watch_folder(spark, b_in, SCHEMAS["bids"]), auctions, "13 hours"
         )
         return drain_to_parquet(close_auctions(events), out, ckpt)
 
@@ -111,7 +123,7 @@ def test_inter_bid_gaps_in_event_time_order(spark, sf01, tmp_path):
         write_format(part.coalesce(1).sortWithinPartitions("arrival"), b_in, "parquet", mode="append")
 
     def run():
-        return drain_to_parquet(inter_bid_gaps_in_order(watch_folder(spark, b_in, SCHEMAS["bids"], max_files_per_trigger=1)), out, ckpt)
+        return drain_to_parquet(inter_bid_gaps_in_order(watch_folder(spark, b_in, SCHEMAS["bids"], max_files_per_trigger=1), "13 hours"), out, ckpt)
 
     run()
     far = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
