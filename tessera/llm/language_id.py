@@ -148,7 +148,7 @@ def identify(documents: DataFrame, labelled: DataFrame, texts: int = TEXTS_PER_L
     bounds = {r.lang: r.bound for r in own.groupBy("lang").agg(F.percentile("bits", F.lit(KEPT_SHARE)).alias("bound")).collect()}
     bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair)) if bounds else F.lit(None).cast("map<string,double>")
     few = F.least(F.col("n_letters"), F.lit(50))
-    rejected = F.coalesce(F.col("bits") > bound[F.col("best")] + 3 / F.sqrt("n_letters"), F.lit(True))
+    rejected = F.coalesce(F.col("bits") > bound[F.col("best")] + 3 / F.sqrt(F.greatest("n_letters", F.lit(1))), F.lit(True))
     sure = 1 / (1 + F.exp(-F.least(F.col("lead") * few * float(np.log(2)), F.lit(50.0))))
     return cross_entropies(documents, models).withColumns({
         "lang_pred": F.coalesce("best", F.lit(UNKNOWN)), "rejected": rejected,

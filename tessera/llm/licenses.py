@@ -63,9 +63,9 @@ class Notice:
             while at >= 0:
                 near.append(at - shift)
                 at = text.find(part, at + 1)
-        done = -1
+        done = -len(self.text)
         for at in sorted(near):
-            if at - self.errors < done:
+            if at < done:
                 continue
             found = self.pattern.search(text, max(0, at - self.errors), min(len(text), at + len(self.text) + 2 * self.errors))
             if found and found.start() >= done:

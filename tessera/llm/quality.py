@@ -143,7 +143,7 @@ def judge(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFrame:
     for script, band in bands.items():
         inside |= (
             (F.col("script") == script)
-            & (F.col("letters_per_token") + SLACK / F.sqrt("n_tokens") >= band.min_letters_per_token)
+            & (F.col("letters_per_token") + SLACK / F.sqrt(F.greatest("n_tokens", F.lit(1))) >= band.min_letters_per_token)
             & (F.col("letters_per_token") <= band.max_letters_per_token)
             & (F.col("byte_share") <= band.max_byte_share)
             & (F.col("entropy_share") >= band.min_entropy_share)
