@@ -135,11 +135,11 @@ def sort_values(df: DataFrame, key: str, secondary: str, value: str) -> DataFram
 
 
 def array_agg_keep_nulls(df: DataFrame, keys: list[str], col: str, order: Column | None = None) -> DataFrame:
-    """All values per key, nulls included (wrapped in structs so collect keeps them)."""
+    """All values per key, nulls included (wrapped in structs so collect keeps them); null for no rows at all."""
     item = F.struct(order.alias("o"), F.col(col).alias("x")) if order is not None else F.struct(F.col(col).alias("x"))
     g = df.groupBy(*keys).agg(F.collect_list(item).alias("__a"))
     arr = F.array_sort("__a") if order is not None else F.col("__a")
-    return g.select(*keys, F.transform(arr, lambda s: s["x"]).alias(col))
+    return g.select(*keys, F.when(F.size("__a") > 0, F.transform(arr, lambda s: s["x"])).alias(col))
 
 
 def diff(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -56,17 +56,17 @@ def test_quality_metrics_match_rows(spark, sf01):
 
 
 def test_sql_over_named_inputs(spark):
-    c = spark.createDataFrame([(1, 1.0, "a"), (5, 2.0, "b"), (4, 3.0, "c")], "c_custkey int, c_acctbal double, c_city string")
-    o = spark.createDataFrame([(10, 1, 1.0), (11, 2, 2.0), (12, 3, 3.0)], "o_orderkey int, o_custkey int, o_totalprice double")
-    q = "SELECT c_custkey FROM customer c WHERE {} EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey)"
-    assert [r.c_custkey for r in sql_transform(spark, q.format(""), {"customer": c, "orders": o}).collect()] == [1]
-    assert sorted(r.c_custkey for r in sql_transform(spark, q.format("NOT"), {"customer": c, "orders": o}).collect()) == [4, 5]
-    m = spark.createDataFrame([(1, {"key11": 11}), (2, {"key21": 21})], "f_int int, f_intStringMap map<string,int>")
-    got = sql_transform(spark, "SELECT try_element_at(f_intStringMap, :k) AS v FROM m ORDER BY f_int", {"m": m}, {"k": "key11"})
-    assert [r.v for r in got.collect()] == [11, None]
-    s = spark.createDataFrame([(1, "20181018")], "f_int int, f_string string")
-    d = sql_transform(spark, "SELECT to_date(f_string, 'yyyyMMdd') AS d FROM s", {"s": s}).first().d
-    assert d == dt.date(2018, 10, 18)
-    j = spark.createDataFrame([(f'{{"name": "n{h}", "height": {h}, "knowsJavascript": true}}',) for h in [80, 70, 60, 50, 40]], "j string")
-    avg = sql_transform(spark, "SELECT CAST(avg(from_json(j, 'name string, height int, knowsJavascript boolean').height) AS INT) AS a FROM t", {"t": j})
-    assert avg.first().a == 60
+    c = spark.createDataFrame([(21, "Graz"), (34, "Turin"), (55, "Graz")], "id int, town string")
+    o = spark.createDataFrame([(1, 34), (2, 34), (3, 90)], "no int, guest int")
+    q = "SELECT id FROM guests g WHERE {} EXISTS (SELECT 1 FROM visits v WHERE v.guest = g.id)"
+    assert [r.id for r in sql_transform(spark, q.format(""), {"guests": c, "visits": o}).collect()] == [34]
+    assert sorted(r.id for r in sql_transform(spark, q.format("NOT"), {"guests": c, "visits": o}).collect()) == [21, 55]
+    m = spark.createDataFrame([(1, {"oak": 3}), (2, {"elm": 4})], "n int, trees map<string,int>")
+    got = sql_transform(spark, "SELECT try_element_at(trees, :k) AS v FROM m ORDER BY n", {"m": m}, {"k": "oak"})
+    assert [r.v for r in got.collect()] == [3, None]
+    s = spark.createDataFrame([("20240229",)], "day string")
+    d = sql_transform(spark, "SELECT to_date(day, 'yyyyMMdd') AS d FROM s", {"s": s}).first().d
+    assert d == dt.date(2024, 2, 29)
+    j = spark.createDataFrame([(f'{{"dish": "d{h}", "minutes": {h}}}',) for h in [12, 25, 8, 31]], "j string")
+    avg = sql_transform(spark, "SELECT CAST(avg(from_json(j, 'dish string, minutes int').minutes) AS INT) AS a FROM t", {"t": j})
+    assert avg.first().a == 19

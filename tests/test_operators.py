@@ -16,28 +16,28 @@ T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def test_counts_and_folds(spark):
-    words = ["hi"] * 4 + [""] * 3 + ["sue"] * 2 + ["bob"] * 2 + ["there", "ZOW"]
+    words = ["tea"] * 5 + [""] * 2 + ["oak"] * 3 + ["Elm"]
     df = spark.createDataFrame([(w,) for w in words], "word string")
     counts = {r.word: r["count"] for r in df.groupBy("word").count().collect()}
-    assert counts == {"hi": 4, "": 3, "sue": 2, "bob": 2, "there": 1, "ZOW": 1} and sum(counts.values()) == 13
-    v = spark.createDataFrame([(i,) for i in [1, 2, 3, 4]], "v int")
+    assert counts == {"tea": 5, "": 2, "oak": 3, "Elm": 1}
+    v = spark.createDataFrame([(i,) for i in [7, -2, 9, 4, 12]], "v int")
     r = v.agg(F.sum("v"), F.min("v"), F.max("v"), F.avg("v")).first()
-    assert tuple(r) == (10, 1, 4, 2.5)
+    assert tuple(r) == (30, -2, 12, 6.0)
 
 
 def test_custom_fold_lifted_to_partials(spark):
-    rows = [("a", 1), ("a", 2), ("a", 3), ("b", 10), ("b", 20), ("c", 100)]
+    rows = [("x", 4), ("x", 5), ("y", 2), ("y", 7), ("y", 3), ("z", 11)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(3)
     sums = {r.k: r.v for r in C.fold_per_key(df, ["k"], "v", lambda s: float(s.sum()), lambda s: float(s.sum())).collect()}
     prods = {r.k: r.v for r in C.fold_per_key(df, ["k"], "v", lambda s: float(s.prod()), lambda s: float(s.prod())).collect()}
-    assert sums == {"a": 6, "b": 30, "c": 100}
-    assert prods == {"a": 6, "b": 200, "c": 100}
+    assert sums == {"x": 9, "y": 12, "z": 11}
+    assert prods == {"x": 20, "y": 42, "z": 11}
 
 
 def test_cogroup_sums_and_lengths(spark):
-    a = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 4), ("b", 5), ("c", 6)], "k string, v int")
-    b = spark.createDataFrame([("a", 7), ("b", 8), ("d", 9)], "k string, v int")
-    c = spark.createDataFrame([("a", "alpha"), ("c", "charlie"), ("d", "delta")], "k string, s string")
+    a = spark.createDataFrame([("p", 2), ("p", 9), ("q", 1), ("r", 5)], "k string, v int")
+    b = spark.createDataFrame([("p", 4), ("s", 6), ("s", 3)], "k string, v int")
+    c = spark.createDataFrame([("q", "maple"), ("s", "fir")], "k string, s string")
     g = C.cogroup("k", a=a, b=b, c=c)
     score = g.select(
         "k",
@@ -45,23 +45,23 @@ def test_cogroup_sums_and_lengths(spark):
          + F.aggregate("b", F.lit(0), lambda acc, x: acc + x["v"])
          + F.aggregate("c", F.lit(0), lambda acc, x: acc + F.length(x["s"]))).alias("t"),
     )
-    assert {r.k: r.t for r in score.collect()} == {"a": 18, "b": 17, "c": 13, "d": 14}
+    assert {r.k: r.t for r in score.collect()} == {"p": 15, "q": 6, "r": 5, "s": 12}
 
 
 def test_sort_values(spark):
-    rows = [("key1", "b", 20), ("key1", "c", 30), ("key1", "a", 10), ("key2", "y", 200), ("key2", "x", 100)]
+    rows = [("m", "k3", 8), ("m", "k1", 5), ("n", "k2", 1), ("m", "k2", 6), ("n", "k0", 4)]
     df = spark.createDataFrame(rows, "key string, secondary string, v int")
     assert {r.key: list(r["values"]) for r in C.sort_values(df, "key", "secondary", "v").collect()} == {
-        "key1": [10, 20, 30], "key2": [100, 200]}
+        "m": [5, 6, 8], "n": [4, 1]}
 
 
 def test_nested_filter_and_unknown_field(spark):
-    schema = "nested struct<field1:string, field2:int>"
-    df = spark.createDataFrame([(("pass", 60),), (("pass", 40),), (("fail", 70),)], schema)
-    got = C.filter_fields(df, {"nested.field1": lambda c: c == "pass", "nested.field2": lambda c: c > 50})
-    assert [tuple(r.nested) for r in got.collect()] == [("pass", 60)]
+    schema = "shop struct<city:string, stock:int>"
+    df = spark.createDataFrame([(("Lyon", 12),), (("Lyon", 3),), (("Bern", 40),)], schema)
+    got = C.filter_fields(df, {"shop.city": lambda c: c == "Lyon", "shop.stock": lambda c: c > 5})
+    assert [tuple(r.shop) for r in got.collect()] == [("Lyon", 12)]
     with pytest.raises(ValueError):
-        C.filter_fields(df, {"nested.field3": lambda c: c > 0})
+        C.filter_fields(df, {"shop.owner": lambda c: c > 0})
 
 
 def test_partition_and_tagged_outputs(spark):
@@ -97,6 +97,7 @@ def test_latest_top_diff_and_nulls(spark):
     assert [r.x for r in ro.collect()] == [3]
     n = spark.createDataFrame([("k", None, 1), ("k", 5, 2)], "key string, x int, o int")
     assert [list(r.x) for r in C.array_agg_keep_nulls(n, ["key"], "x", F.col("o")).collect()] == [[None, 5]]
+    assert C.array_agg_keep_nulls(n.limit(0), [], "x").first().x is None
     f = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,), (1.0,)], "x double")
     assert [(r.n, r.i) for r in f.select(C.is_nan(F.col("x")).alias("n"), C.is_inf(F.col("x")).alias("i")).collect()] == [
         (True, False), (False, True), (None, None), (False, False)]
@@ -110,27 +111,27 @@ def test_batches_at_most_n(spark):
 
 
 def test_window_specs(spark):
-    rows = [("u", T0 + dt.timedelta(seconds=s)) for s in [0, 2, 9, 12]]
+    rows = [("u", T0 + dt.timedelta(seconds=s)) for s in [1, 3, 9, 17]]
     df = spark.createDataFrame(rows, "user string, ts timestamp")
     fixed = W.window_into(df, "ts", W.Fixed(10_000_000)).groupBy("window_start").count().collect()
     assert sorted(r["count"] for r in fixed) == [1, 3]
     sliding = W.window_into(df, "ts", W.Sliding(10_000_000, 5_000_000)).count()
     assert sliding == 8
     sessions = W.window_into(df, "ts", W.Sessions(5_000_000, ("user",))).groupBy("window_start", "window_end").count().collect()
-    assert sorted((r["count"], (r.window_end - r.window_start).total_seconds()) for r in sessions) == [(2, 7.0), (2, 8.0)]
+    assert sorted((r["count"], (r.window_end - r.window_start).total_seconds()) for r in sessions) == [(1, 5.0), (1, 5.0), (2, 7.0)]
     assert W.window_into(df, "ts", W.Global()).columns == df.columns
 
 
 def test_late_data_labels_known_answer(spark):
-    # 10 ms windows; watermark at 15 ms; rows at 13, 5, 16, 18 ms; no allowed lateness.
+    # 20 ms windows; watermark at 47 ms; no allowed lateness.
     ms = dt.timedelta(milliseconds=1)
-    rows = [(T0 + k * ms,) for k in [13, 5, 16, 18]]
+    rows = [(T0 + k * ms,) for k in [41, 19, 45, 62, 39]]
     df = spark.createDataFrame(rows, "ts timestamp")
-    w = W.window_into(df, "ts", W.Fixed(10_000)).withColumn("wm", F.lit(T0 + 15 * ms))
+    w = W.window_into(df, "ts", W.Fixed(20_000)).withColumn("wm", F.lit(T0 + 47 * ms))
     labels = {r.ts: r.label for r in w.select("ts", lateness_label(F.col("window_end"), F.col("wm"), 0).alias("label")).collect()}
     base = T0.replace(tzinfo=None)
     kept = sorted(round((t.replace(tzinfo=None) - base).total_seconds() * 1000) for t, lab in labels.items() if lab != "dropped")
-    assert kept == [13, 16, 18]
+    assert kept == [41, 45, 62]
 
 
 def test_periodic_impulse(spark):
