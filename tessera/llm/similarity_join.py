@@ -183,9 +183,12 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """False if sizes or the positions of a shared member rule out enough overlap between rows ``a`` and ``b``."""
+    """False if sizes or positions rule out enough overlap between rows ``a`` and ``b``, were this member the first they share.
+
+    Similar sets pass at the first member they share, so pairs may be dropped at all others.
+    """
     n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "at") for x in (a, b))
-    most = F.least(i, j) + F.least(n - i, m - j)
+    most = F.least(n - i, m - j)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
 
@@ -213,7 +216,7 @@ def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PE
     within = classes.alias("b").join(leaders.alias("a"), "group").where("a.id <> b.id")
     member = F.explode(F.arrays_zip("prefix", "at")).alias("x")
     posts = leaders.select("id", "n", member).select("id", "n", F.col("x.prefix").alias("member"), F.col("x.at").alias("at"))
-    pivots = posts.groupBy("member").agg(F.min_by(F.struct("id", "n", "at"), F.struct("n", "id")).alias("p"), F.count("*").alias("k")).where("k > 1").select("member", "p.*")
+    pivots = posts.groupBy("member").agg(F.min_by(F.struct("id", "n", "at"), F.struct(F.col("at") / F.col("n"), "id")).alias("p"), F.count("*").alias("k")).where("k > 1").select("member", "p.*")
     across = posts.alias("b").join(pivots.alias("a"), "member").where((F.col("a.id") != F.col("b.id")) & _may_link("a", "b", percent))
     pair = [F.col(c).alias(name) for c, name in (("a.id", "a"), ("a.n", "n"), ("b.id", "b"), ("b.n", "m"))]
     first = cut_lineage(within.select(pair).union(across.select(pair)).distinct())
