@@ -12,9 +12,10 @@ empty prefix.  The join works on ever fewer rows:
 4. paired groups are expanded into classes, and each pair of classes is verified.
 
 Where only connected texts are asked for, pairs within a component say nothing
-new.  So the first pass pairs each group with one pivot per shared member, and
-the second verifies every candidate pair that is still between components.  A
-thousand near copies cost about a thousand pairs, and no link is lost.
+new.  So the first pass pairs each group with one pivot per shared member, the
+least edited text, and expands it; the second verifies every candidate pair that
+is still between components.  A thousand near copies cost a few thousand pairs,
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -212,14 +213,15 @@ def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PE
     every = cut_lineage(full.groupBy("id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "at", "prefix"))))
     classes = cut_lineage(every.where(F.size("prefix") > 0).withColumn("group", F.xxhash64("n", "prefix")))
 
-    leaders = classes.groupBy("group").agg(F.min_by(F.struct("id", "n", "at", "prefix"), "id").alias("x")).select("group", "x.*")
-    within = classes.alias("b").join(leaders.alias("a"), "group").where("a.id <> b.id")
+    own = F.col("at")[0] / F.col("n")  # share of members that no other text holds: least for an unedited text
+    leaders = classes.groupBy("group").agg(F.min_by(F.struct("id", "n", "at", "prefix", own.alias("own")), F.struct(own, "id")).alias("x")).select("group", "x.*")
     member = F.explode(F.arrays_zip("prefix", "at")).alias("x")
-    posts = leaders.select("id", "n", member).select("id", "n", F.col("x.prefix").alias("member"), F.col("x.at").alias("at"))
-    pivots = posts.groupBy("member").agg(F.min_by(F.struct("id", "n", "at"), F.struct(F.col("at") / F.col("n"), "id")).alias("p"), F.count("*").alias("k")).where("k > 1").select("member", "p.*")
-    across = posts.alias("b").join(pivots.alias("a"), "member").where((F.col("a.id") != F.col("b.id")) & _may_link("a", "b", percent))
+    posts = leaders.select("group", "id", "n", "own", member).select("group", "id", "n", "own", F.col("x.prefix").alias("member"), F.col("x.at").alias("at"))
+    pivots = posts.groupBy("member").agg(F.min_by(F.struct("id", "n", "at"), F.struct("own", "id")).alias("p"), F.count("*").alias("k")).where("k > 1").select("member", "p.*")
+    met = posts.alias("b").join(pivots.alias("a"), "member").where((F.col("a.id") != F.col("b.id")) & _may_link("a", "b", percent))
+    met = met.select("b.group", "a.id", "a.n").union(leaders.select("group", "id", "n")).distinct()
     pair = [F.col(c).alias(name) for c, name in (("a.id", "a"), ("a.n", "n"), ("b.id", "b"), ("b.n", "m"))]
-    first = cut_lineage(within.select(pair).union(across.select(pair)).distinct())
+    first = cut_lineage(classes.alias("b").join(met.alias("a"), "group").where("a.id <> b.id").select(pair))
 
     def link(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
