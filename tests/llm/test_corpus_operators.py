@@ -118,6 +118,18 @@ def test_quality_measures_and_verdicts(spark):
     assert got[1].kept and not got[2].kept and got[3].n_words == 0
 
 
+def test_quality_keeps_prose_of_finely_split_languages(spark):
+    """From the Universal Declaration of Human Rights in Greek, Vietnamese and Yoruba; then lone symbols and noise, made up."""
+    prose_of = [
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης. Κάθε άτομο έχει δικαίωμα στη ζωή, την ελευθερία και την προσωπική του ασφάλεια. Κανείς δεν επιτρέπεται να ζει υπό καθεστώς δουλείας, ολικής ή μερικής.",
+        "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi. Mọi con người đều được tạo hoá ban cho lý trí và lương tâm và cần phải đối xử với nhau trong tình bằng hữu. Mọi người đều có quyền sống, quyền tự do và an toàn cá nhân. Không ai bị bắt làm nô lệ hoặc bị cưỡng bức làm việc như nô lệ.",
+        "Gbogbo ènìyàn ni a bí ní òmìnira; iyì àti ẹ̀tọ́ kọ̀ọ̀kan sì dọ́gba. Wọ́n ní ẹ̀bùn làákàyè àti ti ẹ̀rí-ọkàn, ó sì yẹ kí wọn ó máa hùwà sí ara wọn gẹ́gẹ́ bí ọmọ ìyá. Ẹnì kọ̀ọ̀kan ló ní ẹ̀tọ́ láti wà láàyè, ẹ̀tọ́ sí òmìnira àti ẹ̀tọ́ sí ààbò ara rẹ̀.",
+    ]
+    noise = [" ".join("#*$%&|<>★€"[k % 10] for k in range(20)), " ".join(w + "***" for w in prose(7, 200))]
+    df = spark.createDataFrame(list(enumerate(prose_of + noise)), "doc_id long, text string")
+    assert {r.doc_id for r in quality.keep_good(df).collect()} == {0, 1, 2}
+
+
 def test_packing_is_an_exact_round_trip(documents):
     from tokenizers import Tokenizer
 
