@@ -17,14 +17,14 @@ from tessera.llm.words import as_text
 
 #: Phrases that name a license by themselves, matched word for word.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
-#: Short notices in common use, in lower-case words, matched with errors.
+#: Short notices in common use, in lower-case words, matched with errors; what follows "=" must stand as it is.
 NOTICES = {
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy", "released under the mit license"),
-    "apache-2": ("licensed under the apache license version 2 0",),
-    "gpl": ("licensed under the gnu general public license",),
-    "lgpl": ("under the gnu lesser general public license",),
+    "mit": ("permission is hereby granted free of charge to any person obtaining a copy", "under the mit license"),
+    "apache-2": ("licensed under the apache license version =2 0", "apache license version =2"),
+    "gpl": ("gnu general public license",),
+    "lgpl": ("gnu lesser general public license",),
     "bsd": ("redistribution and use in source and binary forms", "under the bsd license"),
-    "mpl-2": ("subject to the terms of the mozilla public license",),
+    "mpl-2": ("mozilla public license",),
     "cc-by": ("licensed under a creative commons attribution",),
     "cc-by-nc": ("licensed under cc by nc 4 0", "creative commons attribution noncommercial"),
     "cc-by-sa": ("licensed under cc by sa 4 0", "creative commons attribution sharealike"),
@@ -49,11 +49,12 @@ class Notice:
     def __init__(self, label: str, text: str):
         import regex
 
-        self.label, self.text = label, text.encode()
+        loose, _, fixed = text.partition("=")
+        self.label, self.text = label, (loose + fixed).encode()
         self.errors = len(self.text) // LETTERS_PER_ERROR
         cuts = [len(self.text) * k // (self.errors + 1) for k in range(self.errors + 2)]
         self.parts = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (regex.escape(self.text, literal_spaces=True), self.errors))
+        self.pattern = regex.compile(b"(?b)(?<![^ ])(?:%s){e<=%d}%s(?![^ ])" % (regex.escape(loose.encode(), literal_spaces=True), self.errors, fixed.encode()))
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """(start, end, errors) of each place, found from the parts that stand in ``text``."""

@@ -166,6 +166,18 @@ def test_license_phrases_and_notices_with_errors(spark):
     assert got == {0: (10, [("mit", True)]), 1: (8, [("apache-2", False)]), 2: (2, []), 3: (0, [])}
 
 
+def test_misspelt_notices_need_no_fixed_lead_in(spark):
+    texts = {
+        "licensed under the MIT licence": "mit", "available under the MIT licence": "mit",
+        "distributed under the Apache licence version 2.0": "apache-2", "see the Apache Licence, Version 1.1": None,
+        "distributed under the GNU General Public License": "gpl", "covered by the GNU Leser General Public Licence": "lgpl",
+        "under the Mozila Public License": "mpl-2", "under the old licence": None,
+    }
+    df = spark.createDataFrame([(k, f"This file is {t} as a whole.") for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: {p.label for p in r.places} for r in licenses.find_notices(df).collect()}
+    assert got == {k: {label} - {None} for k, label in enumerate(texts.values())}
+
+
 def test_nearest_vectors_reach_recall(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16))
