@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by beam search in pruned graphs, one per shard.
 
-Equal vectors are one node.  Nodes are dealt to shards by hash, and each shard
+Equal vectors are one node.  Nodes are dealt to shards by length and hash, and each shard
 gets a directed graph: every node searches the graph for neighbours, and of
 those found it keeps the diverse ones, dropping a candidate that is much closer
 to a neighbour already kept than to the node.  Queries search every shard with a
 beam; the scores of what they find are computed anew in double precision.
 
-Vectors get one more component that makes all lengths equal, so that the
-largest inner product is the smallest distance.
+Vectors get one more component that makes all lengths of a shard equal, so that
+the largest inner product is the smallest distance.  The longest vector of a
+shard is at most about twice as long as the shortest, so that single precision
+tells them apart.
 """
 
 from __future__ import annotations
@@ -131,6 +133,29 @@ def _inner(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
 
 
+def _exponent(vector: Column) -> Column:
+    """Whole part of the binary logarithm of the length, also where its square leaves the range of doubles."""
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    squares = F.aggregate(vector, F.lit(0.0), lambda s, x: s + (x / largest) * (x / largest))
+    return F.floor(F.log2(largest) + F.log2(squares) / 2).cast("int")
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.stack(column.to_pandas().to_numpy())
+
+
+def _scaled(vectors: np.ndarray, each: bool) -> np.ndarray:
+    """In double precision, divided by the length of each one, or of the longest."""
+    x = vectors / np.abs(vectors).max(1 if each else None, keepdims=True).astype(float)
+    return x / np.sqrt((x**2).sum(1, keepdims=True).max(1 if each else None, keepdims=True))
+
+
+def _points(vectors: np.ndarray) -> np.ndarray:
+    """The vectors of a shard, with the component that makes their lengths equal."""
+    x = _scaled(vectors, False)
+    return np.column_stack([x, np.sqrt(np.maximum(1 - (x**2).sum(1), 0))]).astype(np.float32)
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, search: Search = Search()) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of (vec_id, embedding) where ``queries`` holds, its ``k`` nearest other rows.
 
@@ -141,24 +166,24 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, search: Search = S
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     order = Window.partitionBy("embedding").orderBy("vec_id")
     ranked = rows.select("vec_id", "embedding", F.row_number().over(order).alias("n")).where(F.col("n") <= k + 1)
-    nodes = cut_lineage(ranked.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    stats = nodes.agg(F.count("*").alias("n"), F.max(_inner(F.col("embedding"), F.col("embedding"))).alias("longest")).first()
-    shards, longest = max(1, round(stats.n / search.shard)), stats.longest or 1.0
-    shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")
+    grouped = ranked.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    nodes = cut_lineage(grouped.withColumn("size", _exponent(F.col("embedding"))))
+    parts, shards = [], 0
+    for r in nodes.groupBy("size").count().collect():
+        parts.append((r["size"], shards, max(1, round(r["count"] / search.shard))))
+        shards += parts[-1][-1]
+    dealt = nodes.join(F.broadcast(vectors.sparkSession.createDataFrame(parts, "size int, first int, parts int")), "size")
+    dealt = dealt.select("embedding", "ids", (F.col("first") + F.pmod(F.xxhash64("embedding"), "parts")).cast("int").alias("shard"))
 
     asking = rows.where(queries)
     asked = asking.select("embedding").distinct()
-    parts = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-
-    def points(column: pa.ChunkedArray, extra: bool) -> np.ndarray:
-        x = np.stack(column.to_pandas().to_numpy()).astype(np.float32) / np.float32(longest**0.5)
-        more = np.sqrt(np.maximum(1 - (x.astype(float) ** 2).sum(1), 0)) if extra else np.zeros(len(x))
-        return np.column_stack([x, more]).astype(np.float32)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))).alias("shard")
 
     def run(mine: pa.Table, asking: pa.Table) -> pa.Table:
         found = []
         if len(mine) and len(asking):
-            graph, wanted = Graph(points(mine["embedding"], True), search), points(asking["asked"], False)
+            graph, wanted = Graph(_points(_matrix(mine["embedding"])), search), _scaled(_matrix(asking["asked"]), True)
+            wanted = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
             for a in range(0, len(wanted), search.block):
                 at, _ = graph.find(wanted[a : a + search.block], max(search.beam, 2 * k))
                 found.append(at[:, : k + 1])
@@ -167,7 +192,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, search: Search = S
         return pa.table({"asked": asking["asked"].take(row), "embedding": mine["embedding"].take(at[row, column]), "ids": mine["ids"].take(at[row, column]).cast(pa.list_(pa.int64()))})
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    pairs = nodes.withColumn("shard", shard).groupBy("shard").cogroup(asked.select(F.col("embedding").alias("asked"), parts).groupBy("shard")).applyInArrow(
+    pairs = dealt.groupBy("shard").cogroup(asked.select(F.col("embedding").alias("asked"), parts).groupBy("shard")).applyInArrow(
         run, f"asked {kind}, embedding {kind}, ids array<long>"
     )
     scored = pairs.select("asked", "ids", _inner(F.col("asked"), F.col("embedding")).alias("score"))

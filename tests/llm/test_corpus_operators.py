@@ -196,6 +196,21 @@ def test_nearest_vectors_reach_recall(spark):
     assert hits >= 0.9 * 750 and set(got) == set(range(0, 1500, 20))
 
 
+def test_long_vectors_do_not_spoil_the_search(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1000, 16))
+    x[7] *= 1e6
+    data = [(k, v.tolist()) for k, v in enumerate(x)]
+    search = vectors.Search(shard=300)
+    found = vectors.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10, search).collect()
+    hits = 0
+    for q in range(0, 1000, 20):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-score)[:10].tolist()))
+    assert len(found) == 500 and hits >= 0.9 * 500
+
+
 def test_classifiers_on_held_out_texts(spark):
     def text(k, bad):
         words = prose(k, 60)
