@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by beam search in pruned graphs, one per shard.
 
-Equal vectors are one node.  Nodes are dealt to shards by length and hash, and each shard
-gets a directed graph: every node searches the graph for neighbours, and of
-those found it keeps the diverse ones, dropping a candidate that is much closer
-to a neighbour already kept than to the node.  Queries search every shard with a
-beam; the scores of what they find are computed anew in double precision.
+Equal vectors are one node.  Nodes are dealt to shards by length and hash, and
+each shard gets a directed graph: every node searches the graph for neighbours,
+and of those found it keeps the diverse ones, dropping a candidate that is much
+closer to a neighbour already kept than to the node.  Graphs are files in the
+checkpoint folder.  Blocks of queries search them with a beam, a few graphs in
+each task; the scores of what they find are computed anew in double precision.
 
 Vectors get one more component that makes all lengths of a shard equal, so that
 the largest inner product is the smallest distance.  The longest vector of a
@@ -21,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.llm.shared_arrays import read_arrays, write_arrays
+from tessera.session import cut_lineage, scratch_path
 
 
 class Search(NamedTuple):
@@ -32,15 +34,20 @@ class Search(NamedTuple):
     beam: int = 64  # candidates a search holds
     slack: float = 1.2  # how much closer to a kept neighbour a dropped one must be
     block: int = 512  # searches that run side by side
+    asked: int = 2048  # queries a task holds, about
+    graphs: int = 16  # graphs a task searches
 
 
 class Graph:
     """Directed graph over the rows of ``points``; -1 fills short neighbour lists."""
 
-    def __init__(self, points: np.ndarray, search: Search):
+    def __init__(self, points: np.ndarray, search: Search, links: np.ndarray | None = None):
         self.points, self.search = points, search
         self.links = np.full((len(points), search.degree), -1, np.int64)
         self.start = int(((points - points.mean(0)) ** 2).sum(1).argmin())
+        if links is not None:
+            self.links = links
+            return
         rng = np.random.default_rng(len(points))
         first = rng.integers(0, len(points), self.links.shape)
         self.links[:] = np.where(first == np.arange(len(points))[:, None], self.start, first)
@@ -129,10 +136,6 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _inner(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
-
-
 def _exponent(vector: Column) -> Column:
     """Whole part of the binary logarithm of the length, also where its square leaves the range of doubles."""
     largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
@@ -156,6 +159,31 @@ def _points(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.sqrt(np.maximum(1 - (x**2).sum(1), 0))]).astype(np.float32)
 
 
+def _best(asked: np.ndarray, ids: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` highest scores of each query, smaller ids first where they are equal."""
+    order = np.lexsort((ids, -scores, asked))
+    asked = asked[order]
+    top = np.arange(len(asked)) - np.searchsorted(asked, asked) < n
+    return asked[top], ids[order][top], scores[order][top]
+
+
+def _search_file(path: str, queries: np.ndarray, k: int, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``queries``, id, score) of what the queries find in one graph."""
+    held = read_arrays(path)
+    width, ends = queries.shape[1], held["ends"]
+    vectors = held["vectors"].reshape(-1, width)
+    graph = Graph(_points(vectors), search, held["links"].reshape(len(vectors), -1))
+    wanted = np.column_stack([_scaled(queries, True), np.zeros(len(queries))]).astype(np.float32)
+    nodes, _ = graph.find(wanted, max(search.beam, 2 * k))
+    row, at = np.nonzero(nodes[:, : 2 * k] >= 0)
+    node, scores = nodes[row, at], np.zeros(len(row))
+    for c in range(width):
+        scores += queries[row, c].astype(float) * vectors[node, c]
+    sizes = np.diff(ends)[node]
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return _best(np.repeat(row, sizes), held["ids"][np.repeat(ends[node], sizes) + within], np.repeat(scores, sizes), k + 1)
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, search: Search = Search()) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of (vec_id, embedding) where ``queries`` holds, its ``k`` nearest other rows.
 
@@ -163,43 +191,50 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, search: Search = S
     lists no more.  Vectors without a direction take no part.  The number of
     shards follows the number of distinct vectors.
     """
+    spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     order = Window.partitionBy("embedding").orderBy("vec_id")
     ranked = rows.select("vec_id", "embedding", F.row_number().over(order).alias("n")).where(F.col("n") <= k + 1)
     grouped = ranked.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     nodes = cut_lineage(grouped.withColumn("size", _exponent(F.col("embedding"))))
-    parts, shards = [], 0
-    for r in nodes.groupBy("size").count().collect():
-        parts.append((r["size"], shards, max(1, round(r["count"] / search.shard))))
-        shards += parts[-1][-1]
-    dealt = nodes.join(F.broadcast(vectors.sparkSession.createDataFrame(parts, "size int, first int, parts int")), "size")
-    dealt = dealt.select("embedding", "ids", (F.col("first") + F.pmod(F.xxhash64("embedding"), "parts")).cast("int").alias("shard"))
+    parts = [(r["size"], max(1, round(r["count"] / search.shard))) for r in nodes.groupBy("size").count().collect()]
+    dealt = nodes.join(F.broadcast(spark.createDataFrame(parts, "size int, parts int")), "size")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("embedding"), "parts").cast("int"))
+    folder = scratch_path(spark, "vector-graphs")
+
+    def build(key: tuple[pa.Scalar, ...], mine: pa.Table) -> pa.Table:
+        held, ids = _matrix(mine["embedding"]), mine["ids"].to_pylist()
+        path = f"{folder}/{key[0].as_py()}_{key[1].as_py()}"
+        write_arrays(
+            path, vectors=held.ravel(), links=Graph(_points(held), search).links.astype(np.int32).ravel(),
+            ids=np.array([i for x in ids for i in x], np.int64), ends=np.cumsum([0, *map(len, ids)]),
+        )
+        return pa.table({"path": [path]})
+
+    built = dealt.select("size", "part", "embedding", "ids").groupBy("size", "part").applyInArrow(build, "path string")
+    paths = sorted(r.path for r in built.collect())
 
     asking = rows.where(queries)
-    asked = asking.select("embedding").distinct()
-    parts = F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))).alias("shard")
-
-    def run(mine: pa.Table, asking: pa.Table) -> pa.Table:
-        found = []
-        if len(mine) and len(asking):
-            graph, wanted = Graph(_points(_matrix(mine["embedding"])), search), _scaled(_matrix(asking["asked"]), True)
-            wanted = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
-            for a in range(0, len(wanted), search.block):
-                at, _ = graph.find(wanted[a : a + search.block], max(search.beam, 2 * k))
-                found.append(at[:, : k + 1])
-        at = np.concatenate(found) if found else np.zeros((0, k + 1), np.int64)
-        row, column = np.nonzero(at >= 0)
-        return pa.table({"asked": asking["asked"].take(row), "embedding": mine["embedding"].take(at[row, column]), "ids": mine["ids"].take(at[row, column]).cast(pa.list_(pa.int64()))})
-
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    pairs = dealt.groupBy("shard").cogroup(asked.select(F.col("embedding").alias("asked"), parts).groupBy("shard")).applyInArrow(
-        run, f"asked {kind}, embedding {kind}, ids array<long>"
-    )
-    scored = pairs.select("asked", "ids", _inner(F.col("asked"), F.col("embedding")).alias("score"))
+    asked = cut_lineage(asking.select("embedding").distinct().withColumn("asked", F.monotonically_increasing_id()))
+    blocks, groups = -(-asked.count() // search.asked) or 1, -(-len(paths) // search.graphs) or 1
+
+    def find(key: tuple[pa.Scalar, ...], mine: pa.Table) -> pa.Table:
+        wanted, names, found = _matrix(mine["embedding"]), mine["asked"].to_numpy(), []
+        for a in range(0, len(wanted), search.block):
+            best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+            for path in paths[key[1].as_py() :: groups]:
+                new = _search_file(path, wanted[a : a + search.block], k, search)
+                best = _best(*(np.concatenate(x) for x in zip(best, new)), k + 1)
+            found.append((names[a + best[0]], *best[1:]))
+        return pa.table(dict(zip(("asked", "vec_id", "score"), (np.concatenate(x) for x in zip(*found)))))
+
+    block = F.pmod(F.xxhash64("embedding"), F.lit(blocks)).alias("block")
+    tasks = asked.select("asked", "embedding", block, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    each = tasks.groupBy("block", "group").applyInArrow(find, "asked long, vec_id long, score double")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
-    each = scored.select("asked", "score", F.explode("ids").alias("vec_id")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
-    lists = each.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found"))
-    mine = asking.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked")).join(lists, "asked")
+    ranks = each.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    lists = ranks.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct("n", "vec_id", "score"))).alias("found"))
+    mine = asking.select(F.col("vec_id").alias("query_id"), "embedding").join(asked.join(lists, "asked"), "embedding")
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return mine.select("query_id", F.posexplode(others).alias("at", "x")).select("query_id", (F.col("at") + 1).alias("rank"), "x.vec_id", "x.score")
 

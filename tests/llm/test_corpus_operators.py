@@ -196,13 +196,13 @@ def test_nearest_vectors_reach_recall(spark):
     assert hits >= 0.9 * 750 and set(got) == set(range(0, 1500, 20))
 
 
-def test_long_vectors_do_not_spoil_the_search(spark):
+@pytest.mark.parametrize("sizes", [{}, {"block": 16, "asked": 20, "graphs": 2}])
+def test_long_vectors_do_not_spoil_the_search(spark, sizes):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1000, 16))
     x[7] *= 1e6
     data = [(k, v.tolist()) for k, v in enumerate(x)]
-    search = vectors.Search(shard=300)
-    found = vectors.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10, search).collect()
+    found = vectors.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10, vectors.Search(shard=300, **sizes)).collect()
     hits = 0
     for q in range(0, 1000, 20):
         score = x @ x[q]
