@@ -22,6 +22,16 @@ def micros(ts: Column | str) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def in_timestamp_range(millis: Column) -> Column:
+    """Whether milliseconds since the epoch lie in the years 1 to 9999, which timestamps can hold."""
+    return millis.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
+def from_millis(millis: Column) -> Column:
+    """The timestamp of milliseconds since the epoch, null where no timestamp can hold them."""
+    return F.when(in_timestamp_range(millis), F.timestamp_millis(millis))
+
+
 def from_micros(us: Column) -> Column:
     return F.timestamp_micros(us)
 

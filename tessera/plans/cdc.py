@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import HOUR, micros
+from tessera.functions.time import HOUR, from_millis, in_timestamp_range, micros
 from tessera.operators.scan import Prefix, running
 from tessera.sources.tables import read_table
 
@@ -32,6 +32,7 @@ def _decoded(cdc: DataFrame) -> DataFrame:
     v = F.try_parse_json(text)
     op = F.try_variant_get(v, "$.op", "string")
     ts_type = F.schema_of_variant(F.try_variant_get(v, "$.ts_ms", "variant"))
+    ts = F.try_variant_get(v, "$.ts_ms", "bigint")
     image = F.when(op == "d", F.try_variant_get(v, "$.before", "variant")).otherwise(
         F.try_variant_get(v, "$.after", "variant")
     )
@@ -43,6 +44,7 @@ def _decoded(cdc: DataFrame) -> DataFrame:
         .when(v.isNull(), F.lit("value is not valid JSON"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
         .when(ts_type.isNull() | (ts_type != "BIGINT"), F.lit("ts_ms is not an integer"))
+        .when(~in_timestamp_range(ts), F.lit("ts_ms is out of range"))
         .when(image_type.isNull() | ~image_type.startswith("OBJECT"), F.lit("row image is not an object"))
         .when(key_id.isNull() | image_id.isNull() | (key_id != image_id), F.lit("row id does not match key"))
     )
@@ -56,7 +58,7 @@ def _decoded(cdc: DataFrame) -> DataFrame:
         error.alias("error"),
         image_id.alias("id"),
         op.alias("op"),
-        F.timestamp_millis(F.try_variant_get(v, "$.ts_ms", "bigint")).alias("change_time"),
+        from_millis(ts).alias("change_time"),
         *[c.alias(n) for n, c in fields.items()],
     )
 
@@ -135,7 +137,12 @@ def profile_upsert(people: DataFrame, cdc: DataFrame) -> DataFrame:
     A full outer join on id; applying the same log again yields the same
     rows, because the latest change per id is a function of the log alone.
     """
-    latest = latest_changes(decode_changes(cdc)[0]).select(
+    return merge_latest(people, decode_changes(cdc)[0])
+
+
+def merge_latest(people: DataFrame, changes: DataFrame) -> DataFrame:
+    """``people`` with the latest of the decoded ``changes`` of each id applied."""
+    latest = latest_changes(changes).select(
         "id", "op", *[F.col(f).alias(f"__c_{f}") for f in PROFILE_FIELDS]
     )
     snap = people.select("id", *PROFILE_FIELDS)

@@ -20,6 +20,7 @@ from tessera.operators.scan import Prefix, running
 from tessera.sources.tables import read_table
 
 TOKEN = r"\[EMAIL_[0-9]+\]"
+NUMBER = r"\[EMAIL_([0-9]{1,18})\]"  # longer numbers are never given out
 
 
 def _interleave(pieces: Column, tokens: Column) -> Column:
@@ -32,14 +33,18 @@ def email_token_table(documents: DataFrame, buckets: int = 256) -> DataFrame:
     """(email_key, token, original): one '[EMAIL_n]' per distinct lower-cased address.
 
     n is the address's position in (hash bucket, address) order, a running
-    count spread over ``buckets`` tasks, so it is unique and repeatable.
+    count spread over ``buckets`` tasks, so it is unique and repeatable.  It goes
+    on from the greatest number that a text holds in such a token already, so
+    literal tokens are never taken for addresses.
     """
+    literal = documents.where(F.contains("text", F.lit("[EMAIL_"))).select(F.explode(F.regexp_extract_all("text", F.lit(NUMBER), 1)).alias("n"))
+    taken = F.coalesce(literal.agg(F.max(F.col("n").cast("long"))).scalar(), F.lit(0))
     found = documents.select(F.explode(F.regexp_extract_all("text", F.lit(EMAIL), 0)).alias("original"))
     keys = found.groupBy(F.lower("original").alias("email_key")).agg(F.min("original").alias("original"))
     b = F.pmod(F.xxhash64("email_key"), F.lit(buckets))
     keys = keys.withColumn("__b", b)
     n = running(keys, [], [F.col("__b"), F.col("email_key")], F.col("__b"), [Prefix("__n", "sum", F.lit(1))])
-    return n.select("email_key", F.concat(F.lit("[EMAIL_"), F.col("__n").cast("string"), F.lit("]")).alias("token"), "original")
+    return n.select("email_key", F.concat(F.lit("[EMAIL_"), (taken + F.col("__n")).cast("string"), F.lit("]")).alias("token"), "original")
 
 
 def mask_emails(documents: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -59,13 +64,13 @@ def mask_emails(documents: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def reidentify(masked: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Restore originals from tokens: (doc_id, text)."""
+    """Restore originals from tokens: (doc_id, text); tokens that the table lacks stay as they are."""
     d = masked.select(
         "doc_id", "masked_text",
         F.coalesce(F.regexp_extract_all("masked_text", F.lit(TOKEN), 0), F.array().cast("array<string>")).alias("__m"),
     )
     hits = d.select("doc_id", F.posexplode("__m").alias("__pos", "token"))
-    back = hits.join(tokens.select("token", "original"), "token")
+    back = hits.join(tokens.select("token", "original"), "token", "left").withColumn("original", F.coalesce("original", "token"))
     per_doc = back.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("__pos", "original"))).alias("__o"))
     j = d.join(per_doc, "doc_id", "left")
     origs = F.transform(F.coalesce(F.col("__o"), F.array()), lambda s: s["original"])

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import utc_date
+from tessera.functions.time import from_millis, utc_date
 from tessera.plans.auctions import currency_conversion
 from tessera.plans.common import BID_KEY
 from tessera.plans.game import parse_reason
@@ -128,7 +128,7 @@ def typed_game_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.trim(f.getItem(0)).alias("user"),
         F.trim(f.getItem(1)).alias("team"),
         F.trim(f.getItem(2)).try_cast("int").alias("score"),
-        F.timestamp_millis(F.trim(f.getItem(3)).try_cast("bigint")).alias("event_time"),
+        from_millis(F.trim(f.getItem(3)).try_cast("bigint")).alias("event_time"),
         "arrival", "line",
     ).withColumn("event_date", utc_date("event_time"))
     quarantine = d.where(F.col("__reason").isNotNull()).select("line", "arrival", F.col("__reason").alias("reason"))

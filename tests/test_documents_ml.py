@@ -100,3 +100,12 @@ def test_matrix_power_matches_dense(spark, data_dir):
     for _ in range(4):
         y = a @ y
     np.testing.assert_allclose(got.loc[ids].to_numpy(), y, rtol=1e-9, atol=1e-12)
+
+
+def test_literal_tokens_are_not_addresses(spark):
+    # Made-up texts that already hold what looks like a token.
+    texts = ["see [EMAIL_1] and a@b.org", "see [EMAIL_99] here", "[EMAIL_000041] [EMAIL_123456789012345678901234567890] c@d.io", "[EMAIL_] [EMAIL_x]"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked, tokens = D.document_pii_masking(docs)
+    assert {r.doc_id: r.text for r in D.reidentify(masked, tokens).collect()} == dict(enumerate(texts))
+    assert min(int(r.token[7:-1]) for r in tokens.collect()) > 99
