@@ -23,27 +23,28 @@ STEPS = 128  # ids between two leaves: a node's id is that of its first leaf plu
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf_id, leaf_id AS node, 0 AS step, digest, CAST(X'' AS BINARY) AS siblings FROM {starts}
+  SELECT leaf_id, coalesce(parent, leaf_id) AS node, 0 AS step, CASE WHEN parent IS NULL THEN digest ELSE {fold} END AS digest, siblings
+  FROM (SELECT *, concat(before, after) AS siblings FROM {{starts}})
   UNION ALL
-  SELECT climb.leaf_id, nodes.parent, climb.step + 1,
-         unhex(sha2(CAST(lower(hex(concat(nodes.before, climb.digest, nodes.after))) AS BINARY), 256)),
-         concat(nodes.before, nodes.after)
-  FROM climb JOIN {nodes} AS nodes ON climb.node = nodes.id
+  SELECT leaf_id, nodes.parent, step + 1, {fold}, concat(before, after)
+  FROM climb JOIN {{nodes}} AS nodes ON climb.node = nodes.id
 )
-SELECT leaf_id, step, digest, siblings FROM climb LIMIT ALL
-"""
+SELECT leaf_id, step, CASE WHEN node = :top THEN digest END AS folded, siblings FROM climb LIMIT ALL
+""".format(fold="unhex(sha2(CAST(lower(hex(concat(before, digest, after))) AS BINARY), 256))")
 
 
 class Manifest(NamedTuple):
     """The tree of a dataset; digests are binary.
 
-    leaves: (leaf_id, doc_id, nth, leaf, subroot), one row per document; ``nth`` tells the rows of one id apart.
-    nodes: (id, parent, before, after), every node but the root, with the digests of its siblings on either side.
-    root: the root's digest in hexadecimal, null for an empty dataset.
+    leaves: (leaf_id, doc_id, nth, leaf, subroot, parent, before, after), one row per document; ``nth`` tells the rows of one id apart.
+    nodes: (id, parent, before, after), the nodes between leaves and root; ``before`` and ``after`` are the digests of a node's siblings.
+    top: the root's id.
+    root: the root's digest in hexadecimal; both are null for an empty dataset.
     """
 
     leaves: DataFrame
     nodes: DataFrame
+    top: int | None
     root: str | None
 
 
@@ -121,9 +122,11 @@ def build_manifest(documents: DataFrame) -> Manifest:
     nodes, top = _grow(subroots.select(F.lit(0).alias("tree"), F.lit(count).alias("size"), F.col("tree").alias("place"), "id", "digest"), count, nodes)
     if nodes is None:  # one document or none
         nodes = spark.createDataFrame([], "id long, parent long, before binary, after binary")
-    root = top.select(F.lower(F.hex("digest"))).first()
-    named = leaves.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
-    return Manifest(named.select(F.col("id").alias("leaf_id"), "doc_id", "nth", F.col("digest").alias("leaf"), "subroot"), _stored(nodes, "manifest-nodes"), root and root[0])
+    top, root = top.select("id", F.lower(F.hex("digest"))).first() or (None, None)
+    is_leaf = F.col("id") % STEPS == 0
+    named = leaves.select("tree", "id", "doc_id", "nth", F.col("digest").alias("leaf")).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+    named = named.join(nodes.where(is_leaf), "id", "left").drop("tree").withColumnRenamed("id", "leaf_id")
+    return Manifest(named, _stored(nodes.where(~is_leaf), "manifest-nodes"), top, root)
 
 
 def check_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
@@ -137,12 +140,14 @@ def check_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
     digests = _nth(copy.select("doc_id", "source", document_digest().alias("digest"))).alias("copy")
     leaves = manifest.leaves.alias("leaves")
     same = F.col("copy.doc_id").eqNullSafe(F.col("leaves.doc_id")) & (F.col("copy.nth") == F.col("leaves.nth"))
-    matched = _stored(digests.join(leaves, same, "left").select("copy.doc_id", "leaf_id", "leaf", "subroot", "digest"), "manifest-copy")
-    climb = copy.sparkSession.sql(CLIMB, starts=matched.where("leaf_id IS NOT NULL"), nodes=manifest.nodes)
+    matched = digests.join(leaves, same, "left").select("copy.doc_id", "digest", "leaf_id", "leaf", "subroot", "parent", "before", "after")
+    matched = _stored(matched, "manifest-copy")
+    starts = matched.where("leaf_id IS NOT NULL")
+    climb = copy.sparkSession.sql(CLIMB, {"top": manifest.top}, starts=starts, nodes=manifest.nodes)
     way = F.sort_array(F.collect_list(F.struct("step", "siblings")))
-    folded = climb.groupBy("leaf_id").agg(way.alias("way"), F.max_by("digest", "step").alias("folded"))
+    folded = climb.groupBy("leaf_id").agg(way.alias("way"), F.max("folded").alias("folded"))
     text = lambda digest: F.lower(F.hex(digest))
-    proof = F.sha2(F.array_join(F.transform("way", lambda step: text(step["siblings"])), "").cast("binary"), 256)
+    proof = F.sha2(F.array_join(F.transform("way", lambda step: F.coalesce(text(step["siblings"]), F.lit(""))), "").cast("binary"), 256)
     root, folded_root = F.lit(manifest.root).cast("string"), text("folded")
     return matched.join(folded, "leaf_id", "left").select(
         "doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), F.when(F.col("leaf_id").isNotNull(), root).alias("root"),
