@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.word_memo import WordMemo
 from tessera.llm.words import ByteHasher, U, as_text, byte_table, extended, held_out, text_chunks, word_bounds
+from tessera.session import scratch_path
 
-TRAINING_TEXTS = 20_000  # labelled texts that a fit uses at most, those with the smallest hashes
+TRAINING_TEXTS = 20_000  # labelled texts that a fit uses at most
 BEGINNINGS = 1_000_000  # word beginnings that a model keeps at most, the most frequent
 LEAST_COUNT = 3  # rarer beginnings carry no weight
 DISCOUNT = 0.75
@@ -143,15 +144,25 @@ def calibrate(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def score_toxicity(documents: DataFrame, labelled: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+def training_texts(documents: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> DataFrame:
+    """(text, toxic) of ``texts`` labelled documents at most, those whose ids have the smallest hashes.
+
+    Only ids are ranked; the documents are then read once to fetch the chosen texts.
+    """
+    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(texts)
+    path = scratch_path(documents.sparkSession, "toxicity-texts")
+    documents.join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(path)
+    return documents.sparkSession.read.schema("text string, toxic int").parquet(path)
+
+
+def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` to ``documents`` (without ``text``), learning from ``labelled`` (text, toxic).
 
-    At most ``texts`` labelled texts are used, chosen by hash: four fifths for
-    the spelling models, the rest for the calibration.  With one class missing,
-    every score is 0.
+    ``labelled`` is a sample of bounded size, as ``training_texts`` takes it: four
+    fifths are for the spelling models, the rest for the calibration.  With one
+    class missing, every score is 0.
     """
-    pick = F.xxhash64("text")
-    sample = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic").orderBy(pick, "toxic").limit(texts)
+    sample = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic")
     later = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(5)) == 0
     model = spelling_model(sample.where(~later))
     if model is None:
@@ -166,6 +177,5 @@ def toxicity_scores_job(spark: SparkSession, folder: str, folds: int = 5) -> Dat
     """Score all documents of ``folder``, learning from the labels of those outside the held-out fold."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    training = documents.join(labels, "doc_id").where(~held_out(F.col("doc_id"), folds))
-    scored = score_toxicity(documents, training)
+    scored = score_toxicity(documents, training_texts(documents, labels.where(~held_out(F.col("doc_id"), folds))))
     return scored.select("doc_id", held_out(F.col("doc_id"), folds).alias("held_out"), "score", "predicted")
