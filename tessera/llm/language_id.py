@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.word_memo import WordMemo
 from tessera.llm.words import BLANKS, ByteHasher, U, as_text, byte_table, extended, held_out, text_chunks, word_bounds
+from tessera.session import scratch_path
 
-TEXTS_PER_LANGUAGE = 2_000  # that a fit uses at most, those with the smallest hashes
+TEXTS_PER_LANGUAGE = 2_000  # that a fit uses at most
+SHARES = 64  # parts in which a language's ids are ranked first
 ORDER = 5
 DISCOUNT = 0.75
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
@@ -64,6 +66,7 @@ class LetterModels:
         import regex
 
         text = regex.sub(r"[^\p{L}\p{M}\n]+", "", b"\n".join(words).decode("utf-8", "replace").lower())
+        text = regex.sub(r"(?m)^\p{M}+$", "", text)  # marks alone are no letters
         data = np.frombuffer((" " + text.replace("\n", " \n ") + " ").encode(), np.uint8)
         begins = np.flatnonzero((data & 0xC0) != 0x80)
         ends = np.append(begins[1:], len(data))
@@ -90,10 +93,25 @@ class LetterModels:
         return at, keys[at] == wanted
 
 
-def train(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> tuple[LetterModels | None, DataFrame]:
-    """Models from at most ``texts`` texts of each language of (text, lang), and those texts."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = labelled.where("lang is not null and text is not null").select("lang", "text").withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= texts).drop("__n")
+def training_texts(documents: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """(text, lang) of ``texts`` documents of each language at most, those whose ids have the smallest hashes.
+
+    Only ids are ranked, in shares before all together, so that no task ranks a
+    whole language; the documents are then read once to fetch the chosen texts.
+    """
+    order = F.xxhash64("doc_id")
+    ids = documents.where("lang is not null").select("doc_id", "lang", order.alias("order"), F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(SHARES)).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order", "doc_id"))
+        ids = ids.withColumn("rank", rank).where(F.col("rank") <= texts).drop("rank")
+    path = scratch_path(documents.sparkSession, "language-texts")
+    documents.select("doc_id", "text", "lang").join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"]).select("text", "lang").write.parquet(path)
+    return documents.sparkSession.read.schema("text string, lang string").parquet(path)
+
+
+def train(labelled: DataFrame) -> LetterModels | None:
+    """Models of the languages of (text, lang), a sample of bounded size as ``training_texts`` takes it; none without a word."""
+    sample = labelled.where("lang is not null and text is not null")
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
     spelled = words.select("lang", F.regexp_replace("word", NOT_LETTERS, "").alias("word")).where("word <> ''").groupBy("lang", "word").count()
     padded = spelled.select("lang", "count", F.concat(F.lit(" "), "word", F.lit(" ")).alias("w"))
@@ -101,8 +119,8 @@ def train(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> tuple[LetterM
     grams = F.flatten(F.transform(ends, lambda e: F.transform(F.sequence(F.lit(1), F.least(e, F.lit(ORDER))), lambda k: F.substring(F.col("w"), e - k + 1, k))))
     counted = padded.select("lang", "count", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("count").alias("n")).toArrow().to_pandas()
     if counted.empty:
-        return None, sample
-    return LetterModels(counted.pivot(index="gram", columns="lang", values="n").fillna(0)), sample
+        return None
+    return LetterModels(counted.pivot(index="gram", columns="lang", values="n").fillna(0))
 
 
 def cross_entropies(documents: DataFrame, models: LetterModels) -> DataFrame:
@@ -133,7 +151,7 @@ def cross_entropies(documents: DataFrame, models: LetterModels) -> DataFrame:
     return kept.mapInArrow(run, extended(kept.schema, "n_letters long, best string, bits double, lead double"))
 
 
-def identify(documents: DataFrame, labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+def identify(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add lang_pred, score and rejected to ``documents`` (without ``text``), learning from ``labelled`` (text, lang).
 
     ``und`` with score 0 goes to texts that are null or have no letter, and to
@@ -141,10 +159,10 @@ def identify(documents: DataFrame, labelled: DataFrame, texts: int = TEXTS_PER_L
     language against the next, from their difference over up to 50 letters;
     rejected texts get half of it.
     """
-    models, sample = train(labelled, texts)
+    models = train(labelled)
     if models is None:
         return documents.drop("text").withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": F.lit(True)})
-    own = cross_entropies(sample, models).where("best = lang")
+    own = cross_entropies(labelled.where("lang is not null and text is not null"), models).where("best = lang")
     bounds = {r.lang: r.bound for r in own.groupBy("lang").agg(F.percentile("bits", F.lit(KEPT_SHARE)).alias("bound")).collect()}
     bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair)) if bounds else F.lit(None).cast("map<string,double>")
     few = F.least(F.col("n_letters"), F.lit(50))
@@ -159,5 +177,5 @@ def identify(documents: DataFrame, labelled: DataFrame, texts: int = TEXTS_PER_L
 def language_predictions_job(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Languages of all documents of ``folder``, learned from those outside the held-out fold."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    found = identify(documents.select("doc_id", "text"), documents.where(~held_out(F.col("doc_id"), folds)).select("text", "lang"))
+    found = identify(documents.select("doc_id", "text"), training_texts(documents.where(~held_out(F.col("doc_id"), folds))))
     return found.select("doc_id", held_out(F.col("doc_id"), folds).alias("held_out"), "lang_pred", "score", "rejected")
