@@ -63,7 +63,7 @@ def shared_shingles(documents: DataFrame, size: int) -> list[str]:
         return pa.table({"file": [file]})
 
     files = max(1, -(-length // (6 * PER_FILE)))
-    done = counted(documents, keys, files).groupBy("file").applyInArrow(write, "file long").collect()
+    done = counted(documents, keys, files, PER_FILE // 8).groupBy("file").applyInArrow(write, "file long").collect()
     present = {r.file for r in done}
     return [f"{folder}/{k}.arrow" if k in present else "" for k in range(files)]
 
