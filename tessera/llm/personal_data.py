@@ -23,7 +23,7 @@ from tessera.session import cut_lineage
 #: that could begin earlier in the same run is not tried again further on.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"  # shorter numbers are of no use
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: A name that is given a value, as in configuration files.
@@ -35,6 +35,7 @@ SECRET_WORDS = r"(?i)\b(?:login|access|private|api|credential|secret|bearer)\b"
 VOTES = ("form", "gazetteer", "context", "checksum")
 SHAPES = ("grouped", "long")
 KINDS = ("email", "ip", "card", "phone", "account", "secret")
+BLOCK = 256  # matches that are listed together before they join the others
 SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
 
@@ -53,7 +54,16 @@ def spans(text: Column, pattern: str, needs: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    listed = F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()), start, step)["spans"]
+    def positions(matches: Column) -> Column:
+        def block(done: Column, first: Column) -> Column:
+            # An array is copied when it grows, so it grows by blocks.
+            more = F.aggregate(F.slice(matches, first, BLOCK), F.struct(done["at"].alias("at"), start["spans"].alias("spans")), step)
+            return F.struct(more["at"].alias("at"), F.concat(done["spans"], more["spans"]).alias("spans"))
+
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(BLOCK)), start, block)["spans"]
+
+    # Within the lambda function the matches are a value, not a search to repeat.
+    listed = F.transform(F.array(F.filter(found, lambda x: x["value"].isNotNull())), positions)[0]
     return F.when(text.rlike(needs), listed).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
