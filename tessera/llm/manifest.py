@@ -18,26 +18,31 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 
 RUN = 3  # nodes that are hashed together
+LEVELS = 5  # levels that are built from one block of neighbours, and that one step of the climb passes
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-STEPS = 128  # ids between two leaves: a node's id is that of its first leaf plus the levels between them
+STEPS = 128  # ids between two leaves: a node's id is that of its first leaf plus the blocks between them
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf_id, coalesce(parent, leaf_id) AS node, 0 AS step, CASE WHEN parent IS NULL THEN digest ELSE {fold} END AS digest, siblings
-  FROM (SELECT *, concat(before, after) AS siblings FROM {{starts}})
+  SELECT leaf_id, doc_id, leaf, subroot, coalesce(parent, leaf_id) AS node, {fold} AS digest, {siblings} AS proof
+  FROM (SELECT *, X'' AS proof FROM {{starts}})
   UNION ALL
-  SELECT leaf_id, nodes.parent, step + 1, {fold}, concat(before, after)
+  SELECT leaf_id, doc_id, leaf, subroot, nodes.parent, {fold}, {siblings}
   FROM climb JOIN {{nodes}} AS nodes ON climb.node = nodes.id
 )
-SELECT leaf_id, step, CASE WHEN node = :top THEN digest END AS folded, siblings FROM climb LIMIT ALL
-""".format(fold="unhex(sha2(CAST(lower(hex(concat(before, digest, after))) AS BINARY), 256))")
+SELECT doc_id, leaf, subroot, digest AS folded, proof FROM climb WHERE node = :top LIMIT ALL
+""".format(
+    fold="aggregate(way, digest, (d, s) -> unhex(sha2(CAST(lower(hex(concat(s.before, d, s.after))) AS BINARY), 256)))",
+    siblings="aggregate(way, proof, (p, s) -> concat(p, s.before, s.after))",
+)
 
 
 class Manifest(NamedTuple):
     """The tree of a dataset; digests are binary.
 
-    leaves: (leaf_id, doc_id, nth, leaf, subroot, parent, before, after), one row per document; ``nth`` tells the rows of one id apart.
-    nodes: (id, parent, before, after), the nodes between leaves and root; ``before`` and ``after`` are the digests of a node's siblings.
+    leaves: (leaf_id, doc_id, nth, leaf, subroot, parent, way), one row per document; ``nth`` tells the rows of one id apart.
+    nodes: (id, parent, way), the tops of blocks between leaves and root.
+    way: for each level up to the parent, the digests of the siblings ``before`` and ``after``.
     top: the root's id.
     root: the root's digest in hexadecimal; both are null for an empty dataset.
     """
@@ -79,24 +84,43 @@ def _nth(digests: DataFrame) -> DataFrame:
     return digests.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "digest")))
 
 
+def _node(level: str, place: Column) -> Column:
+    """The digest at ``place`` of a block's level, empty beyond its end."""
+    return F.coalesce(F.get(level, place), F.lit(b""))
+
+
+def _siblings(level: str, place: Column) -> Column:
+    """The digests that are hashed together with the one at ``place``, as (before, after)."""
+    nth = place % RUN
+    side = lambda steps, inside: F.concat(*(F.when(inside(k), _node(level, place + k)).otherwise(F.lit(b"")) for k in steps))
+    return F.struct(side(range(1 - RUN, 0), lambda k: nth >= -k).alias("before"), side(range(1, RUN), lambda k: nth < RUN - k).alias("after"))
+
+
 def _grow(level: DataFrame, size: int, nodes: DataFrame | None = None) -> tuple[DataFrame | None, DataFrame]:
-    """Hash trees upwards: (``nodes`` and all nodes below the tops, the tops as (tree, id, digest)).
+    """Hash trees upwards: (``nodes`` and those below the tops, the tops as (tree, id, digest)).
 
     ``level`` has tree, size (the tree's nodes on this level, ``size`` at most), place (in the tree, from 0), id and digest.
+    Each pass gathers blocks of RUN ** LEVELS neighbours and builds all levels above them, up to the block's top.
     """
-    tops = level.where("size = 1")
+    tops, block = level.where("size = 1"), RUN**LEVELS
     while size > 1:
-        runs = level.where("size > 1").groupBy("tree", F.ceil(F.col("size") / RUN).alias("size"), F.floor(F.col("place") / RUN).alias("place"))
-        members = runs.agg(F.sort_array(F.collect_list(F.struct("place", "id", "digest"))).alias("members"))
-        digest = [F.coalesce(F.get("members", F.lit(k))["digest"], F.lit(b"")) for k in range(RUN)]
-        parent = F.get("members", F.lit(0))["id"] + 1
-        level = _stored(members.select("*", parent.alias("id"), _hash(F.concat(*digest)).alias("digest")), "manifest-level")
-        side = lambda wanted: F.concat(*(F.when(wanted(k), digest[k]).otherwise(F.lit(b"")) for k in range(RUN)))
-        below = level.select(F.posexplode("members").alias("at", "member"), F.col("id").alias("parent"), "members").select(
-            "member.id", "parent", side(lambda k: F.col("at") > k).alias("before"), side(lambda k: F.col("at") < k).alias("after")
-        )
+        blocks = level.where("size > 1").groupBy("tree", "size", F.floor(F.col("place") / block).alias("place"))
+        built = blocks.agg(F.sort_array(F.collect_list(F.struct("place", "id", "digest"))).alias("members")).withColumn("level0", F.col("members.digest"))
+        for k in range(LEVELS):
+            hashed = F.transform(
+                F.sequence(F.lit(0), F.size(f"level{k}") - 1, F.lit(RUN)), lambda first: _hash(F.concat(*(_node(f"level{k}", first + j) for j in range(RUN))))
+            )
+            built = built.withColumn(f"level{k + 1}", F.when(F.col("size") > RUN**k, hashed).otherwise(F.col(f"level{k}")))
+
+        def way(member: Column, place: Column) -> Column:
+            steps = [F.when(F.col("size") > RUN**k, _siblings(f"level{k}", F.floor(place / RUN**k).cast("int"))) for k in range(LEVELS)]
+            return F.struct(member["id"].alias("id"), F.array_compact(F.array(*steps)).alias("way"))
+
+        above = [F.ceil(F.col("size") / block).alias("size"), (F.col("members")[0]["id"] + 1).alias("id"), F.col(f"level{LEVELS}")[0].alias("digest")]
+        level = _stored(built.withColumn("ways", F.transform("members", way)).select("tree", "place", "ways", *above), "manifest-level")
+        below = level.select(F.explode("ways").alias("node"), F.col("id").alias("parent")).select("node.id", "parent", "node.way")
         nodes = below if nodes is None else nodes.unionByName(below)
-        level, size = level.drop("members"), -(-size // RUN)
+        level, size = level.drop("ways"), -(-size // block)
         tops = tops.unionByName(level.where("size = 1"))
     return nodes, tops.select("tree", "id", "digest")
 
@@ -121,7 +145,7 @@ def build_manifest(documents: DataFrame) -> Manifest:
     subroots = _stored(subroots, "manifest-subroots")
     nodes, top = _grow(subroots.select(F.lit(0).alias("tree"), F.lit(count).alias("size"), F.col("tree").alias("place"), "id", "digest"), count, nodes)
     if nodes is None:  # one document or none
-        nodes = spark.createDataFrame([], "id long, parent long, before binary, after binary")
+        nodes = spark.createDataFrame([], "id long, parent long, way array<struct<before: binary, after: binary>>")
     top, root = top.select("id", F.lower(F.hex("digest"))).first() or (None, None)
     is_leaf = F.col("id") % STEPS == 0
     named = leaves.select("tree", "id", "doc_id", "nth", F.col("digest").alias("leaf")).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
@@ -140,16 +164,13 @@ def check_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
     digests = _nth(copy.select("doc_id", "source", document_digest().alias("digest"))).alias("copy")
     leaves = manifest.leaves.alias("leaves")
     same = F.col("copy.doc_id").eqNullSafe(F.col("leaves.doc_id")) & (F.col("copy.nth") == F.col("leaves.nth"))
-    matched = digests.join(leaves, same, "left").select("copy.doc_id", "digest", "leaf_id", "leaf", "subroot", "parent", "before", "after")
-    matched = _stored(matched, "manifest-copy")
-    starts = matched.where("leaf_id IS NOT NULL")
-    climb = copy.sparkSession.sql(CLIMB, {"top": manifest.top}, starts=starts, nodes=manifest.nodes)
-    way = F.sort_array(F.collect_list(F.struct("step", "siblings")))
-    folded = climb.groupBy("leaf_id").agg(way.alias("way"), F.max("folded").alias("folded"))
+    way = F.coalesce("way", F.array().cast(manifest.nodes.schema["way"].dataType)).alias("way")
+    matched = _stored(digests.join(leaves, same, "left").select("copy.doc_id", "digest", "leaf_id", "leaf", "subroot", "parent", way), "manifest-copy")
+    climbed = copy.sparkSession.sql(CLIMB, {"top": manifest.top}, starts=matched.where("leaf_id IS NOT NULL"), nodes=manifest.nodes)
+    unknown = matched.where("leaf_id IS NULL").select("doc_id", "leaf", "subroot", F.lit(None).cast("binary").alias("folded"), F.lit(None).cast("binary").alias("proof"))
     text = lambda digest: F.lower(F.hex(digest))
-    proof = F.sha2(F.array_join(F.transform("way", lambda step: F.coalesce(text(step["siblings"]), F.lit(""))), "").cast("binary"), 256)
     root, folded_root = F.lit(manifest.root).cast("string"), text("folded")
-    return matched.join(folded, "leaf_id", "left").select(
-        "doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), F.when(F.col("leaf_id").isNotNull(), root).alias("root"),
-        F.when(F.col("way").isNotNull(), proof).alias("proof_sha256"), folded_root.alias("folded_root"), F.coalesce(folded_root == root, F.lit(False)).alias("verified"),
+    return climbed.unionByName(unknown).select(
+        "doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), F.when(F.col("leaf").isNotNull(), root).alias("root"),
+        F.sha2(text("proof").cast("binary"), 256).alias("proof_sha256"), folded_root.alias("folded_root"), F.coalesce(folded_root == root, F.lit(False)).alias("verified"),
     )

@@ -54,7 +54,7 @@ def result(checked) -> dict:
     return {r.doc_id: (r.leaf, r.subroot, r.root, r.proof_sha256, r.folded_root, r.verified) for r in checked.collect()}
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 4, 40])
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 40, 2000])
 def test_proofs_equal_those_of_a_plain_tree(spark, n):
     sources = [None, "", "b", "a", "é", "a", "a"]
     rows = [(7 * k - 3, sources[k % 7], None if k % 5 else "en", k, [None, "", "line\nend", "ß" * 3000][k % 4], 1) for k in range(n)]
