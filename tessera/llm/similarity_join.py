@@ -250,10 +250,18 @@ def similar_documents(documents: DataFrame, size: int = WORDS, percent: int = PE
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each component: the one with the smallest doc_id; rows without a doc_id all stay."""
-    kept = similar_documents(documents).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    named = documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id is null"))
+    """One document of each group of similar texts: the one with the smallest doc_id, rows without one last.
+
+    Texts are told apart by id and content, so different texts under one id each
+    stay, unless they resemble another that does.  Of a repeated row, one stays.
+    Blank texts resemble none.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = cut_lineage(documents.select(key.alias("__row"), F.col("doc_id").alias("named")).distinct())
+    groups = similar_documents(documents.select(key.alias("doc_id"), "text")).distinct().join(rows, F.col("doc_id") == F.col("__row"))
+    first = F.min(F.struct(F.col("named").isNull(), "named", "__row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return documents.withColumn("__row", key).join(kept, "__row", "left_semi").dropDuplicates(["__row", "doc_id"]).drop("__row")
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

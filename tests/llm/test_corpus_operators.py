@@ -250,3 +250,13 @@ def test_pipeline_keeps_columns(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = cut_lineage(stage(spark, docs, folder))
         assert docs.columns == columns and not docs.isEmpty(), name
+
+
+def test_one_text_of_each_group_stays_when_ids_repeat(spark):
+    words = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    rows = [
+        (1, words(1), "first"), (1, words(2), "other text of its id"), (2, words(1), "copy"), (3, words(2) + " more", "near copy"), (None, words(1), "copy"),
+        (None, words(3), "unnamed"), (None, words(3), "unnamed"), (4, None, "null"), (5, "", "blank"), (5, "", "blank"), (6, "", "blank too"),
+    ]
+    kept = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.source for r in kept) == ["blank", "blank too", "first", "null", "other text of its id", "unnamed"]
