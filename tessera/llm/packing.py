@@ -25,6 +25,7 @@ from tessera.llm.words import BLANKS, ByteHasher, as_text, byte_table, text_chun
 
 CAPACITY = 1024
 BLOCK_TOKENS = 2_000_000
+CHUNK = 1 << 18  # bytes of text tokenised together; the arrays for it take some fifty times as much
 #: White space beyond ASCII: the tokeniser joins it with blanks beside it, so such texts are encoded whole.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -79,7 +80,7 @@ class Tokens:
     def __call__(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, bounds of the rows' ids): each text's ids and one end."""
         wide = pc.match_substring_regex(texts.fill_null(""), WIDE_SPACE).to_numpy(zero_copy_only=False)
-        for first, data, rows in text_chunks(texts):
+        for first, data, rows in text_chunks(texts, CHUNK):
             blank = self.blank[data]
             begins = np.zeros(len(data) + 1, bool)
             begins[1:-1] = (blank[1:] & ~blank[:-1]) | (self.stop[data[1:]] & self.plain[data[:-1]])

@@ -12,6 +12,8 @@ import numpy as np
 
 from tessera.llm.words import U
 
+AT_ONCE = 5_000  # words computed together: results take far more memory before they become arrays
+
 
 class WordMemo:
     """Rows of numbers by word hash; ``compute`` makes them for a list of words (bytes).
@@ -39,12 +41,15 @@ class WordMemo:
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
             raw = data.tobytes()
-            made = self.compute([raw[starts[k] : ends[k]] for k in first[new]])
-            sizes = np.fromiter(map(len, made), np.int64, len(made))
-            self.rows = np.insert(self.rows, at[new], np.arange(len(made)) + len(self.keys))
+            fresh, sizes, values = first[new], [], [self.values]
+            for k in range(0, len(fresh), AT_ONCE):
+                made = self.compute([raw[starts[w] : ends[w]] for w in fresh[k : k + AT_ONCE]])
+                sizes.append(np.fromiter(map(len, made), np.int64, len(made)))
+                values.append(np.fromiter((x for row in made for x in row), np.int32, int(sizes[-1].sum())))
+            self.rows = np.insert(self.rows, at[new], np.arange(len(fresh)) + len(self.keys))
             self.keys = np.insert(self.keys, at[new], keys[new])
-            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-            self.values = np.concatenate([self.values, np.fromiter((x for row in made for x in row), np.int32, int(sizes.sum()))])
+            self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
+            self.values = np.concatenate(values)
         return self.rows[np.searchsorted(self.keys, keys)][back]
 
     def spread(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
