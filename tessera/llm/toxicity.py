@@ -2,11 +2,14 @@
 
 Each class, toxic and ordinary, has a Kneser-Ney model that spells a word letter
 by letter after its own beginning.  What a class has rarely seen falls back to
-counts that both share, so a rare word says little, while a stem that toxic texts
-use in many forms counts in forms never seen before.  A text's score compares
-the two log-likelihoods over its words: the margins above ``MARGIN`` are summed,
-divided by the text's length, and calibrated on labelled texts that the spelling
-models did not see.
+counts that both share, and these to how many different words go on that way, so
+a rare word says little, while a stem of many forms counts in forms never seen.
+
+Toxic texts consist mostly of ordinary words.  Their likelihood of a word is
+therefore a mixture: ``TOXIC_WORDS`` of it by the toxic model, the rest by the
+ordinary one.  A text's score compares the log-likelihoods of all its words as a
+toxic and as an ordinary text, divided by its length, and is calibrated on
+labelled texts that the spelling models did not see.
 """
 
 from __future__ import annotations
@@ -24,10 +27,10 @@ from tessera.llm.words import ByteHasher, U, as_text, byte_table, extended, held
 from tessera.session import scratch_path
 
 TRAINING_TEXTS = 20_000  # labelled texts that a fit uses at most
-BEGINNINGS = 1_000_000  # word beginnings that a model keeps at most, the most frequent
 LEAST_COUNT = 3  # rarer beginnings carry no weight
 DISCOUNT = 0.75
-MARGIN = 1.0  # log-likelihood ratio from which a word counts
+UNKNOWN = 1 / 100  # chance of a letter after nothing known
+TOXIC_WORDS = 0.01  # share of a toxic text's words that the toxic model spells
 EXTRA_WORDS = 20  # added to a text's length, so that one word does not decide a short text
 STEPS = 1000.0  # parts of a log-likelihood ratio that are kept
 NOT_WORD = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
@@ -80,37 +83,48 @@ def spelling_model(labelled: DataFrame) -> Spelling | None:
                 a, b = (np.repeat(batch.column(k).to_numpy(), np.diff(bounds)) for k in (1, 2))
                 yield pa.record_batch([keys.view(np.int64), shorter.view(np.int64), a, b], ["key", "shorter", "a", "b"])
 
-    spelled = counts.mapInArrow(spell, "key long, shorter long, a long, b long").groupBy("key", "shorter").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    kept = spelled.where(F.col("a") + F.col("b") >= LEAST_COUNT).orderBy(F.desc(F.col("a") + F.col("b")), "key").limit(BEGINNINGS).toArrow()
+    spelled = counts.mapInArrow(spell, "key long, shorter long, a long, b long").groupBy("key", "shorter").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.count("*").alias("words"))
+    kept = spelled.where(F.col("a") + F.col("b") >= LEAST_COUNT).toArrow()  # no more than the sample's words have
     keys, shorter = (kept[c].to_numpy().astype(np.int64).view(U) for c in ("key", "shorter"))
-    seen = np.stack([kept["b"].to_numpy(), kept["a"].to_numpy()]).astype(float)
+    return fitted(keys, shorter, np.stack([kept["b"].to_numpy(), kept["a"].to_numpy()]), kept["words"].to_numpy())
+
+
+def fitted(keys: np.ndarray, shorter: np.ndarray, seen: np.ndarray, words: np.ndarray) -> Spelling | None:
+    """Both classes' models from their counts ``seen`` (ordinary, toxic) of each beginning, and the number of different ``words`` that have it.
+
+    A letter's chance after a beginning is interpolated over three levels: the
+    class's own discounted counts, those of both classes together, and how many
+    different words go on that way.
+    """
     order = np.argsort(keys)
-    keys, shorter, seen = keys[order], shorter[order], seen[:, order]
+    keys, shorter, seen, words = keys[order], shorter[order], seen[:, order].astype(float), words[order].astype(float)
     if not len(keys) or not seen.sum(1).all():
         return None
     parent = np.searchsorted(keys, shorter)
     top = (parent >= len(keys)) | (keys[np.minimum(parent, len(keys) - 1)] != shorter)
     parent = np.where(top, len(keys), parent)  # one more node: the empty beginning
-    both = np.concatenate([seen, seen[:, top].sum(1, keepdims=True)], axis=1)
-    kinds = np.stack([np.bincount(parent[s > 0], minlength=len(keys) + 1) for s in seen])
-    total, any_kind = both.sum(0), np.bincount(parent, minlength=len(keys) + 1)
-    base = 1 / 100  # of a letter after nothing known
-    shared = (np.maximum(seen.sum(0) - DISCOUNT, 0) + DISCOUNT * any_kind[parent] * base) / total[parent]
-    of = np.maximum(both, 1)
-    back = np.where(both > 0, np.maximum(DISCOUNT * kinds, DISCOUNT) / of, 1.0)  # weight of the shared counts
-    p = np.where(both[:, parent] > 0, np.maximum(seen - DISCOUNT, 0) / of[:, parent], 0) + back[:, parent] * shared
-    step = np.log(p[1] / p[0])
+
+    def level(counts: np.ndarray, below: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """(chance of each beginning's last letter, weight of the level below after each beginning)."""
+        kinds, total = np.bincount(parent[counts > 0], minlength=len(keys) + 1), np.append(counts, counts[top].sum())
+        back = np.where(total > 0, DISCOUNT * np.maximum(kinds, 1) / np.maximum(total, 1), 1.0)
+        return np.maximum(counts - DISCOUNT, 0) / np.maximum(total[parent], 1) + back[parent] * below, back
+
+    varied, _ = level(words, UNKNOWN)
+    both, _ = level(seen.sum(0), varied)
+    (ordinary, leave), (toxic, leave_toxic) = (level(counts, both) for counts in seen)
+    step = np.log(toxic / ordinary)
     ratio, at = step.copy(), parent.copy()
     while (inner := at < len(keys)).any():  # as often as the longest beginning has letters
         ratio[inner] += step[at[inner]]
         at[inner] = parent[at[inner]]
-    return Spelling(keys, ratio, np.log(back[1] / back[0])[:-1])
+    return Spelling(keys, ratio, np.log(leave_toxic / leave)[:-1])
 
 
 def margins(documents: DataFrame, model: Spelling) -> DataFrame:
-    """All columns but ``text``, plus ``margin``: the summed excess of the words' log ratios over the text's length (null: 0)."""
+    """All columns but ``text``, plus ``margin``: by how much a word is likelier in a toxic text, in logarithms and on average (null: 0)."""
     names = [c for c in documents.columns if c != "text"]
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most BEGINNINGS entries
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # as large as the words of the labelled sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling, plain = shared.value, ByteHasher()
@@ -121,8 +135,9 @@ def margins(documents: DataFrame, model: Spelling) -> DataFrame:
             for _, data, rows in text_chunks(as_text(batch)):
                 starts, ends, at = word_bounds(data, rows, other)
                 ratio, _ = memo.spread(memo(hasher(data, starts, ends), data, starts, ends))
-                excess = np.concatenate([[0.0], np.cumsum(np.maximum(ratio / STEPS - MARGIN, 0))])
-                parts.append(np.diff(excess[at]) / (np.diff(at) + EXTRA_WORDS))
+                gain = np.logaddexp(np.log(1 - TOXIC_WORDS), np.log(TOXIC_WORDS) + ratio / STEPS)
+                gains = np.concatenate([[0.0], np.cumsum(gain)])
+                parts.append(np.diff(gains[at]) / (np.diff(at) + EXTRA_WORDS))
             if parts:
                 yield pa.record_batch([*(batch.column(names.index(c)) for c in names), pa.array(np.concatenate(parts))], [*names, "margin"])
 
@@ -135,12 +150,18 @@ def _feature(margin: np.ndarray) -> np.ndarray:
 
 
 def calibrate(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve over the log margin, by Newton steps with a weak prior."""
+    """Slope and offset of a logistic curve over the log margin, by Newton steps with a weak prior; steps that overshoot are halved."""
     x, w = np.stack([_feature(margin), np.ones(len(margin))]), np.array([1.0, 0.0])
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, w @ x).sum() - toxic @ (w @ x) + 0.005 * w @ w)
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        slope = x @ (toxic - p) - 0.01 * w
-        w = w + np.linalg.solve((x * (p * (1 - p) + 1e-9)) @ x.T + 0.01 * np.eye(2), slope)
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.01 * np.eye(2), x @ (toxic - p) - 0.01 * w)
+        while loss(w + step) > loss(w) and abs(step).max() > 1e-9:
+            step = step / 2
+        w = w + step
     return float(w[0]), float(w[1])
 
 
