@@ -10,8 +10,8 @@ allow (bursts of activity, or payload-bearing rows), never on a whole table.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -177,44 +177,40 @@ def bid_batches_per_auction_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- byte-limited batches
 def _byte_batches(limit: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        auction = int(pdf["auction"].iloc[0])
-        total = int(pdf["total"].iloc[0])
-        pos = pdf["pos"].to_numpy()
-        size = pdf["size"].to_numpy()
-        starts = [1]
-        cur, nonempty = 0, pos[0] > 1
-        forced = -1  # position forced to open a batch after an oversize row
-        for p, s in zip(pos, size):
-            if forced > 0:
-                if p == forced:
-                    starts.append(p)
-                    cur, nonempty = 0, False
-                else:
-                    starts.append(forced)
-                    cur, nonempty = 0, True
-                forced = -1
-            if nonempty and cur + s > limit:
-                starts.append(p)
-                cur = 0
-            cur += s
-            nonempty = True
-            if s > limit:
-                forced = p + 1
-        if 0 < forced <= total:
-            starts.append(forced)
-        starts = sorted(set(starts))
-        bounds = starts + [total + 1]
-        rows = np.diff(bounds)
-        which = np.searchsorted(np.asarray(starts), pos, side="right") - 1
-        bytes_ = np.bincount(which, weights=size, minlength=len(starts)).astype(np.int64)
-        return pd.DataFrame({
-            "auction": np.full(len(starts), auction, dtype=np.int64),
-            "batch_index": np.arange(len(starts), dtype=np.int64),
-            "rows": rows.astype(np.int64),
-            "bytes": bytes_,
-        })
+    """Fill batches from rows ordered by auction and position; only the open batch is kept between rows."""
+
+    def fold(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["auction", "batch_index", "rows", "bytes"]
+        done, auction, total = [], None, 0
+        index = start = held = last = 0
+        alone = False  # the open batch is a single row above the limit
+
+        def close(end: int) -> None:
+            nonlocal index, start, held
+            done.append((auction, index, end - start, held))
+            index, start, held = index + 1, end, 0
+
+        def finish() -> None:
+            if auction is not None:
+                if alone and last < total:
+                    close(last + 1)
+                close(total + 1)
+
+        for part in parts:
+            for of, pos, size, rows in zip(*(part[c].tolist() for c in ("auction", "pos", "size", "total"))):
+                if of != auction:
+                    finish()
+                    auction, total, index, start, held, alone = of, rows, 0, 1, 0, False
+                if alone:
+                    close(last + 1)
+                if pos > start and held + size > limit:
+                    close(pos)
+                held, last, alone = held + size, pos, size > limit
+            yield pd.DataFrame(done, columns=columns)
+            done.clear()
+        finish()
+        if done:
+            yield pd.DataFrame(done, columns=columns)
 
     return fold
 
@@ -224,16 +220,16 @@ def bid_extra_byte_batches(bids: DataFrame, limit: int = 65_536) -> DataFrame:
 
     Only rows with a payload can close a batch, so every row first gets its
     position (a bucketed running count) and only payload rows, with their
-    positions and the auction's row total, enter the sequential fold.
+    positions and the auction's row total, enter the sequential fold.  It reads
+    them in sorted order and never holds an auction in memory.
     """
     b = bids.withColumn("size", F.coalesce(F.octet_length("extra"), F.lit(0)).cast("long"))
     order = [F.col(c) for c in ["dateTime", "arrival", "bidder", "price", "extra"]]
     r = running(b, ["auction"], order, F.floor(micros("dateTime") / F.lit(HOUR)), [Prefix("pos", "sum", F.lit(1))])
     totals = bids.groupBy("auction").agg(F.count("*").alias("total"))
     payload = r.where(F.col("size") > 0).select("auction", "pos", "size").join(totals, "auction")
-    batches = payload.groupBy("auction").applyInPandas(
-        _byte_batches(limit), "auction long, batch_index long, rows long, bytes long"
-    )
+    in_order = payload.repartition("auction").sortWithinPartitions("auction", "pos")
+    batches = in_order.mapInPandas(_byte_batches(limit), "auction long, batch_index long, rows long, bytes long")
     no_payload = totals.join(payload.select("auction").distinct(), "auction", "left_anti").select(
         "auction", F.lit(0).cast("long").alias("batch_index"), F.col("total").alias("rows"),
         F.lit(0).cast("long").alias("bytes"),

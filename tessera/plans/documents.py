@@ -110,7 +110,11 @@ def document_quality_cascade(
     documents: DataFrame, labels: DataFrame, low: float = 0.35, high: float = 0.65
 ) -> DataFrame:
     """Cheap score for every document; uncertain ones (low <= p <= high) also go to a
-    logistic-regression model trained on the labelled documents; both shown side by side."""
+    logistic-regression model trained on labelled documents; both shown side by side.
+
+    Two models each learn from one half of the texts and score the other, so no
+    document is judged by a model that knows its label.  Equal texts share a half.
+    """
     d = documents.where(F.col("text").isNotNull()).select("doc_id", "text").withColumn(
         "cheap_score", cheap_quality_score(F.col("text"))
     )
@@ -123,9 +127,10 @@ def document_quality_cascade(
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ])
-    model = pipeline.fit(train)
     uncertain = d.where((F.col("cheap_score") >= low) & (F.col("cheap_score") <= high))
-    second = model.transform(uncertain).select(
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    scored = [pipeline.fit(train.where(half != k)).transform(uncertain.where(half == k)) for k in (0, 1)]
+    second = scored[0].union(scored[1]).select(
         "doc_id", F.element_at(vector_to_array(F.col("probability")), 2).alias("second_score")
     )
     out = d.join(second, "doc_id", "left").join(labels.select("doc_id", "quality"), "doc_id", "left")

@@ -27,7 +27,7 @@ def matrix_vector_step(cells: DataFrame, x: DataFrame, index: DataFrame) -> Data
 def matrix_power(cells: DataFrame, vector: DataFrame, m: int = 4) -> DataFrame:
     if m < 0:
         raise ValueError("the exponent must be a non-negative integer")
-    a = cells.dropDuplicates(["row_id", "col_id"]).select("row_id", "col_id", "value")
+    a = cut_lineage(cells.dropDuplicates(["row_id", "col_id"]).select("row_id", "col_id", "value"))  # every step reads it
     index = vector.select("row_id").distinct()
     x = vector.select("row_id", F.col("value").cast("double").alias("value"))
     for _ in range(m):

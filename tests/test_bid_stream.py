@@ -66,6 +66,18 @@ def test_byte_batches_match_greedy_fold(spark, data_dir, folder):
     assert got == want
 
 
+def test_byte_batches_continue_across_parts():
+    rows = pd.DataFrame({"auction": [1, 1, 1, 1, 2, 3, 3], "pos": [2, 3, 5, 6, 1, 1, 4], "size": [30, 30, 90, 10, 70, 20, 80], "total": [7, 7, 7, 7, 1, 4, 4]})
+    fold = S._byte_batches(50)
+    whole = pd.concat(fold(iter([rows])))
+    assert [tuple(r) for r in whole.to_numpy().tolist()] == [
+        (1, 0, 2, 30), (1, 1, 2, 30), (1, 2, 1, 90), (1, 3, 2, 10), (2, 0, 1, 70), (3, 0, 3, 20), (3, 1, 1, 80),
+    ]
+    single = pd.concat(fold(rows.iloc[k : k + 1] for k in range(len(rows))))
+    assert single.to_numpy().tolist() == whole.to_numpy().tolist()
+    assert list(fold(iter([]))) == []
+
+
 def test_byte_batches_oversize_row_stands_alone(spark):
     import datetime as dt
 

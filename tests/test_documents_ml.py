@@ -83,6 +83,19 @@ def test_quality_cascade_routes_uncertain(spark, sf01):
     assert out[~out.routed].second_score.isna().all()
 
 
+def test_quality_cascade_judges_no_text_by_its_own_label(spark):
+    texts = [(k, f"{'clear' if k % 3 else 'muddled'} words number {k % 7} in text {k}") for k in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def second(changed):
+        labels = spark.createDataFrame([(k, int(k % 3 > 0) ^ int(k == changed)) for k, _ in texts], "doc_id long, quality int")
+        return {r.doc_id: r.second_score for r in D.document_quality_cascade(docs, labels, 0.0, 1.0).collect()}
+
+    before, after = second(None), second(5)
+    assert len(before) == 40 and before[5] == pytest.approx(after[5], abs=1e-9)
+    assert any(abs(before[k] - after[k]) > 1e-6 for k in before)
+
+
 def test_matrix_power_matches_dense(spark, data_dir):
     from tessera.plans import matrix as M
 
