@@ -5,70 +5,83 @@ row's, DOWN when it is below.  The pattern ``A UP{k,} DOWN`` (greedy,
 leftmost, resuming after each match's last row) is found without sending a
 key's rows to one task:
 
-1. the previous row's value comes from a bucketed running scan;
-2. every maximal run of UP rows, together with the row before it, becomes
-   one summary row (count, first/last values) through a grouped aggregate;
-3. a match is a run of at least k rises followed by a DOWN row.  The only
+1. each key's rows are cut into buckets and numbered there, once, and stored
+   as a few numbers per row;
+2. within a bucket every row that is not UP and the UP rows after it become
+   one run; only long runs and those at a bucket's ends are kept;
+3. runs that go on in the next bucket are put together;
+4. a match is a run of at least k rises followed by a DOWN row.  The only
    sequential part is when a run's leading row is the fall that ended the
-   previous match: that row is consumed, the run loses one rise.  That fold
-   runs over run summaries, never over raw rows.
+   previous match: that row is consumed, the run loses one rise.  This is
+   settled over long runs, never over raw rows.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.scan import Prefix, running
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tessera.session import stored
 
 UP, DOWN, FLAT = 1, -1, 0
 
 
-def classify_moves(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column) -> DataFrame:
-    """Add ``__move`` (1 up, -1 down, 0 flat or first) and ``__pos`` (order struct) per row."""
-    pos = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(value).alias("v"))
-    r = running(
-        df.withColumn("__pos", pos), keys, [F.col(c) for c in order], bucket,
-        [Prefix("__prev", "max", F.col("__pos"), inclusive=False)],
+def classify_moves(df: DataFrame, key: str, order: list[str], time_col: str, value: str, bucket: Column) -> DataFrame:
+    """(key, part, n, t, v, move) per row: its bucket, number in it, time, value, and 1 up, -1 down, 0 flat or first."""
+    w = Window.partitionBy("key", "part").orderBy(*order)
+    rows = df.withColumns({"key": F.col(key), "part": bucket}).select(
+        "key", "part", F.row_number().over(w).alias("n"), F.unix_micros(time_col).alias("t"), F.col(value).alias("v"), F.lag(value).over(w).alias("prev")
+    )
+    rows = stored(rows, "numbered-rows")
+    last = rows.groupBy("key", "part").agg(F.max_by("v", "n").alias("last"))
+    before = last.select("key", "part", F.lag("last").over(Window.partitionBy("key").orderBy("part")).alias("before"))
+    prev = F.when(F.col("n") == 1, F.col("before")).otherwise(F.col("prev"))
+    move = F.when(F.col("v") > prev, UP).when(F.col("v") < prev, DOWN).otherwise(FLAT)
+    return rows.join(before, ["key", "part"]).select("key", "part", "n", "t", "v", move.alias("move"))
+
+
+def _runs(moves: DataFrame, min_rises: int) -> DataFrame:
+    """Runs of at least ``min_rises`` rises, numbered per key, with the rows before and after them.
+
+    Values rise within a run, so its first and last rise are the least and greatest.
+    """
+    is_up, within = F.col("move") == UP, Window.partitionBy("key", "part")
+    up, lead = (lambda c: F.when(is_up, F.col(c))), (lambda c: F.when(~is_up, F.col(c)))
+    runs = moves.withColumn("run", F.sum((~is_up).cast("long")).over(within.orderBy("n"))).groupBy("key", "part", "run").agg(
+        F.max(lead("t")).alias("lead_t"), F.max(lead("v")).alias("lead_v"), F.max(lead("move")).alias("lead_move"), F.count(up("n")).alias("ups"),
+        F.min(up("t")).alias("first_up_t"), F.min(up("v")).alias("first_up_v"), F.max(up("v")).alias("last_v"),
+    )
+    heads = ["t", "v", "move"]
+    runs = runs.withColumns({f"next_{c}": F.lead(f"lead_{c}").over(within.orderBy("run")) for c in heads})
+    # Run 0 goes on from an earlier bucket; run 1 begins with the row after it.
+    runs = stored(runs.where((F.col("run") <= 1) | F.col("next_t").isNull() | (F.col("ups") >= min_rises)), "runs")
+    carried = runs.groupBy("key", "part").agg(F.max("run").alias("begun")).select(
+        "key", "part", F.coalesce(F.sum("begun").over(Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")
+    )
+    runs = runs.join(carried, ["key", "part"]).withColumn("run_pos", F.col("earlier") + F.col("run"))
+    follows = runs.where("run = 1").select("key", (F.col("run_pos") - 1).alias("run_pos"), F.lit(0).cast("long").alias("ups"), *[F.col(f"lead_{c}").alias(f"next_{c}") for c in heads])
+    whole = runs.drop("part", "run", "earlier").unionByName(follows, allowMissingColumns=True).groupBy("key", "run_pos").agg(
+        F.sum("ups").alias("ups"), F.min("first_up_t").alias("first_up_t"), F.min("first_up_v").alias("first_up_v"),
+        *[F.max(c).alias(c) for c in ["last_v", *(f"{side}_{c}" for side in ("lead", "next") for c in heads)]],
     )
-    prev = F.col("__prev.v")
-    move = F.when(prev.isNull(), F.lit(FLAT)).when(F.col(value) > prev, F.lit(UP)).when(
-        F.col(value) < prev, F.lit(DOWN)
-    ).otherwise(F.lit(FLAT))
-    return r.withColumn("__move", move).drop("__prev")
-
-
-def _resolve(min_rises: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("run_pos")
-        out = []
-        prev_matched_at_next, prev_run = False, None
-        for r in pdf.itertuples(index=False):
-            adjacent = prev_run is not None and r.run_pos == prev_run + 1
-            consumed = bool(r.lead_is_down) and adjacent and prev_matched_at_next
-            rises = int(r.ups) - (1 if consumed else 0)
-            matched = rises >= min_rises and bool(r.next_is_down)
-            if matched:
-                out.append((
-                    r.key,
-                    r.first_up_t if consumed else r.lead_t,
-                    r.next_t, rises,
-                    r.first_up_v if consumed else r.lead_v,
-                    r.last_v, r.next_v,
-                ))
-            prev_matched_at_next, prev_run = matched, r.run_pos
-        cols = ["key", "start_t", "end_t", "rises", "start_v", "peak_v", "drop_v"]
-        res = pd.DataFrame(out, columns=cols)
-        return res.astype({"key": "int64", "start_t": "int64", "end_t": "int64", "rises": "int64",
-                           "start_v": "int64", "peak_v": "int64", "drop_v": "int64"})
-
-    return fold
+    down = lambda c: F.coalesce(F.col(c) == DOWN, F.lit(False))
+    return whole.where(F.col("ups") >= min_rises).withColumns({"lead_is_down": down("lead_move"), "next_is_down": down("next_move")}).drop("lead_move", "next_move")
+
+
+def _resolve(runs: DataFrame, min_rises: int) -> DataFrame:
+    """Runs that match; ``consumed`` if the match before took the leading row.
+
+    Only a run with no rise to spare depends on the run before it: it matches
+    if that one does not.  So each takes its turn from the last sure one.
+    """
+    w = Window.partitionBy("key").orderBy("run_pos")
+    linked = F.col("lead_is_down") & F.coalesce(F.lag("run_pos").over(w) == F.col("run_pos") - 1, F.lit(False))
+    sure = ~F.col("next_is_down") | (F.col("ups") > min_rises) | ~F.col("linked")
+    last = F.last(F.when(sure, F.struct("run_pos", "next_is_down")), ignorenulls=True).over(w)
+    even = (F.col("run_pos") - F.col("sure.run_pos")) % 2 == 0
+    known = runs.withColumn("linked", linked).withColumn("sure", last).withColumn("matched", F.col("sure.next_is_down") == even)
+    consumed = F.col("linked") & F.coalesce(F.lag("matched").over(w), F.lit(False))
+    return known.withColumn("consumed", consumed).where("matched")
 
 
 def rise_then_drop(
@@ -79,41 +92,10 @@ def rise_then_drop(
     ``order`` must be a total order per key whose first column is ``time_col``
     (a timestamp); ``value`` is a bigint column.
     """
-    m = classify_moves(df, [key], order, value, bucket)
-    # A run is a non-UP row followed by the UP rows after it: number runs by
-    # counting non-UP rows so far.
-    m = running(m, [key], [F.col(c) for c in order], bucket,
-                [Prefix("__run", "sum", (F.col("__move") != UP).cast("long"))])
-    is_up = F.col("__move") == UP
-    runs = m.groupBy(key, "__run").agg(
-        F.min_by(F.struct(F.unix_micros(F.col(time_col)).alias("t"), F.col(value).alias("v"),
-                          (F.col("__move") == DOWN).alias("down")), F.col("__pos")).alias("lead"),
-        F.count(F.when(is_up, 1)).alias("ups"),
-        F.min_by(F.struct(F.unix_micros(F.col(time_col)).alias("t"), F.col(value).alias("v")),
-                 F.when(is_up, F.col("__pos"))).alias("first_up"),
-        F.max_by(F.col(value), F.when(is_up, F.col("__pos"))).alias("last_v"),
+    runs = _runs(classify_moves(df, key, order, time_col, value, bucket), min_rises)
+    first = lambda c: F.when(F.col("consumed"), F.col(f"first_up_{c}")).otherwise(F.col(f"lead_{c}"))
+    return _resolve(runs, min_rises).select(
+        F.col("key").alias(key), F.timestamp_micros(first("t")).alias("start_time"), F.timestamp_micros("next_t").alias("end_time"),
+        (F.col("ups") - F.col("consumed").cast("long")).alias("rises"),
+        first("v").alias("start_price"), F.col("last_v").alias("peak_price"), F.col("next_v").alias("drop_price"),
     )
-    # The row after a run is the lead row of the next run.
-    nxt = runs.select(key, (F.col("__run") - 1).alias("__run"), F.col("lead").alias("next"))
-    j = runs.join(nxt, [key, "__run"], "left")
-    candidates = j.select(
-        F.col(key).alias("key"), F.col("__run").alias("run_pos"), "ups",
-        F.col("lead.t").alias("lead_t"), F.col("lead.v").alias("lead_v"), F.col("lead.down").alias("lead_is_down"),
-        F.col("first_up.t").alias("first_up_t"), F.col("first_up.v").alias("first_up_v"), "last_v",
-        F.coalesce(F.col("next.down"), F.lit(False)).alias("next_is_down"),
-        F.col("next.t").alias("next_t"), F.col("next.v").alias("next_v"),
-    )
-    # Only runs with at least min_rises rises can match (or end a match whose
-    # fall is the next run's lead row); the fold sees just those summaries.
-    candidates = candidates.where(F.col("ups") >= min_rises)
-    matches = candidates.groupBy("key").applyInPandas(
-        _resolve(min_rises),
-        "key long, start_t long, end_t long, rises long, start_v long, peak_v long, drop_v long",
-    )
-    return matches.select(
-        F.col("key").alias(key),
-        F.timestamp_micros("start_t").alias("start_time"), F.timestamp_micros("end_t").alias("end_time"),
-        "rises", F.col("start_v").alias("start_price"), F.col("peak_v").alias("peak_price"),
-        F.col("drop_v").alias("drop_price"),
-    )
-

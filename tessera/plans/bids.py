@@ -658,7 +658,7 @@ UNION ALL SELECT 'bid', dateTime, arrival, auction, bidder, price FROM bids
 
 
 # ---------------------------------------------------------------- price-rise patterns
-def bid_price_rise_patterns(bids: DataFrame, min_rises: int = 3, bucket_us: int = HOUR) -> DataFrame:
+def bid_price_rise_patterns(bids: DataFrame, min_rises: int = 3, bucket_us: int = DAY) -> DataFrame:
     """Runs of at least ``min_rises`` consecutive raises on an auction that end in a price drop.
 
     Rows are ordered by dateTime, bidder, price (arrival and extra only break

@@ -65,3 +65,21 @@ def test_consumed_fall_starts_next_match(spark):
     df2 = spark.createDataFrame(rows2, df.schema)
     got2 = sorted((r.rises, r.start_price, r.peak_price, r.drop_price) for r in B.bid_price_rise_patterns(df2).collect())
     assert got2 == [(3, 1, 4, 0), (3, 5, 8, 3)]
+
+
+def test_chained_matches_over_buckets(spark):
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up prices: each fall begins the next run, and runs go on from one bucket to the next.
+    prices = ([5, 6, 7, 8] * 6 + [4, 5, 6, 7, 8, 9, 9, 3, 4, 5, 6, 2]) * 3
+    rows = [(a, 1, p, t0 + dt.timedelta(seconds=k), None, t0) for a in (1, 2) for k, p in enumerate(prices[a:])]
+    df = spark.createDataFrame(rows, "auction long, bidder long, price long, dateTime timestamp, extra string, arrival timestamp")
+    want = sorted(m[2:] for a in (1, 2) for m in _matches(prices[a:], range(len(prices))))
+    for seconds in (1, 3, 7, 1000):
+        got = B.bid_price_rise_patterns(df, bucket_us=seconds * 1_000_000).collect()
+        assert sorted((r.rises, r.start_price, r.peak_price, r.drop_price) for r in got) == want
+
+
+def test_rises_are_found_without_python_workers(spark):
+    """A Python call per auction takes longer than all the rest."""
+    df = spark.createDataFrame([], "auction long, bidder long, price long, dateTime timestamp, extra string, arrival timestamp")
+    assert "Pandas" not in B.bid_price_rise_patterns(df)._jdf.queryExecution().toString()
