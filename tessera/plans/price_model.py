@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.common import winners
-from tessera.session import scratch_path
+from tessera.plans.common import BID_KEY, winners
+from tessera.session import scratch_path, stored
 from tessera.sources.tables import read_table
 
 CUTOFF = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)
@@ -69,10 +69,14 @@ def price_auctions(auctions: DataFrame, bids: DataFrame, model: str, cutoff: dt.
 
 
 def auction_price_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and store the model, predict with the stored one, and keep a report of the held-out error beside it."""
-    auctions, bids = read_table(spark, folder, "auctions"), read_table(spark, folder, "bids")
-    place = scratch_path(spark, "price-model")
-    train_price_model(auctions, bids, f"{place}/model")
-    predictions = price_auctions(auctions, bids, f"{place}/model")
+    """Train and store the model, predict with the stored one, and keep a report of the held-out error beside it.
+
+    All bids are searched for winners once.  Each winner wins among the winners
+    too, so these stand for the bids in all that follows.
+    """
+    auctions, place = read_table(spark, folder, "auctions"), scratch_path(spark, "price-model")
+    won = stored(winners(auctions, read_table(spark, folder, "bids")).select(*BID_KEY), "winning-bids")
+    train_price_model(auctions, won, f"{place}/model")
+    predictions = price_auctions(auctions, won, f"{place}/model")
     held_out_error(predictions).write.json(f"{place}/report")
     return predictions

@@ -64,6 +64,24 @@ def test_bids_on_held_out_auctions_change_no_prediction(spark, data_dir):
     assert all(found[1][a] == pytest.approx(p, rel=1e-6) for a, p in found[0].items())
 
 
+def test_bids_are_searched_for_winners_once(spark):
+    """The prices come from the stored winning bids, not from the table of all bids again."""
+    folder = scratch_path(spark, "listings")
+    opened = (F.lit(CUTOFF) + F.make_dt_interval(F.col("id").cast("int") % 8 - 6)).alias("dateTime")
+    made_up = spark.range(60).select(
+        "id", F.lit("lamp").alias("itemName"), F.lit("a lamp").alias("description"), (F.col("id") + 1).alias("initialBid"), (F.col("id") + 2).alias("reserve"),
+        opened, (opened + F.make_dt_interval(F.lit(1))).alias("expires"), F.lit(1).cast("long").alias("seller"), (F.col("id") % 3).alias("category"),
+        F.lit("").alias("extra"), opened.alias("arrival"),
+    )
+    made_up.write.parquet(f"{folder}/auctions.parquet")
+    bids = made_up.select(F.col("id").alias("auction"), F.explode(F.array(F.lit(1), F.lit(2)).cast("array<long>")).alias("bidder"), "reserve", "dateTime", "extra", "arrival")
+    bids.withColumn("price", F.col("reserve") * F.col("bidder")).drop("reserve").write.parquet(f"{folder}/bids.parquet")
+    predictions = auction_price_prediction_job(spark, folder)
+    assert {r.auction: r.winning_price for r in predictions.collect()} == {k: 2 * (k + 2) for k in range(60)}
+    files = predictions.inputFiles()
+    assert any("winning-bids" in f for f in files) and not any("/bids.parquet" in f for f in files)
+
+
 def test_no_past_auction_to_learn_from(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     with pytest.raises(ValueError, match="no auction"):
