@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import DAY, SECOND, micros
 from tessera.operators.scan import Prefix, running
 from tessera.plans.common import BID_KEY, distinct_bids
+from tessera.session import stored
 from tessera.sources.tables import read_table
 
 
@@ -15,10 +16,11 @@ def win_training_set(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """One row per distinct bid on an open auction, with counts over strictly earlier bids, and whether it won.
 
     ``bidder_wins`` counts auctions that had expired by then.  Busy auctions and
-    bidders are spread over days.
+    bidders are spread over days.  What several steps read is stored, not worked out again.
     """
     listed = auctions.select(F.col("id").alias("auction"), "reserve", "expires", F.col("dateTime").alias("opened"))
-    placed = distinct_bids(bids).join(listed, "auction").where("dateTime >= opened AND dateTime < expires").withColumn("at", micros("dateTime"))
+    placed = distinct_bids(bids).join(listed, "auction").where("dateTime >= opened AND dateTime < expires").drop("opened")
+    placed = stored(placed, "open-bids").withColumn("at", micros("dateTime"))
     first = F.struct("price", -F.col("at"), -F.col("bidder"))
     won = placed.where("price >= reserve").groupBy("auction").agg(F.max_by(F.struct("bidder", "price", "dateTime", "expires"), first).alias("w"))
     won = won.select("auction", "w.bidder", "w.price", "w.dateTime", F.col("w.expires").alias("won_at"))
@@ -26,7 +28,8 @@ def win_training_set(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     seen = running(placed, ["auction"], [F.col("at")], day, [
         Prefix("auction_bids", "sum", F.lit(1), inclusive=False, peers=True), Prefix("top_price", "max", F.col("price"), inclusive=False, peers=True),
     ])
-    rows = seen.join(won.select(*BID_KEY, F.lit(True).alias("won")), BID_KEY, "left").withColumn("win", F.lit(0))
+    rows = seen.drop("reserve").join(won.select(*BID_KEY, F.lit(True).alias("won")), BID_KEY, "left")
+    rows = stored(rows.drop("at"), "bids-on-auctions").withColumns({"at": micros("dateTime"), "win": F.lit(0)})
     wins = won.select("bidder", micros("won_at").alias("at"), F.lit(1).alias("win"))
     known = running(rows.unionByName(wins, allowMissingColumns=True), ["bidder"], [F.col("at")], day, [
         Prefix("bidder_bids", "sum", 1 - F.col("win"), inclusive=False, peers=True), Prefix("bidder_wins", "sum", F.col("win"), peers=True),

@@ -13,6 +13,7 @@ from tessera.functions.cards import PASSES_CHECK_DIGIT
 from tessera.plans import statements
 from tessera.plans.cards import CARD_NUMBER_AUDIT_SQL, card_number_audit_job
 from tessera.plans.price_model import CUTOFF, auction_price_prediction_job, held_out_error, price_auctions, train_price_model
+from tessera.plans.win_training import win_training_set
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 from tests.oracle import assert_same
@@ -82,6 +83,16 @@ def test_bids_are_searched_for_winners_once(spark):
     assert any("winning-bids" in f for f in files) and not any("/bids.parquet" in f for f in files)
 
 
+def test_training_set_reads_stored_bids(spark):
+    """Bids are matched with their auctions once, not again for each column."""
+    t = lambda s: dt.datetime(2026, 3, 2, 0, 0, s, tzinfo=dt.timezone.utc)
+    auctions = spark.createDataFrame([(1, 5, t(0), t(9))], "id long, reserve long, dateTime timestamp, expires timestamp")
+    bids = spark.createDataFrame([(1, 1, 6, t(1)), (1, 2, 8, t(2)), (1, 2, 8, t(2)), (1, 3, 9, t(9))], "auction long, bidder long, price long, dateTime timestamp")
+    rows = win_training_set(bids, auctions)
+    assert sorted((r.bidder, r.auction_bids, r.top_price, r.seconds_left, r.won) for r in rows.collect()) == [(1, 0, None, 8, False), (2, 1, 6, 7, True)]
+    assert any("bids-on-auctions" in f for f in rows.inputFiles())
+
+
 def test_no_past_auction_to_learn_from(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     with pytest.raises(ValueError, match="no auction"):
