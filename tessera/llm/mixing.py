@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -63,6 +63,8 @@ def mixing_plan(measured: DataFrame, weights: Sequence[int] = WEIGHTS, max_repea
 
     A document is taken ``whole`` times, and once more if its draw is at most
     ``long_cut`` for those over ``long_size`` words, or ``cut`` for the others.
+    The plan is stored, so that Spark knows its size: a small one goes to the
+    documents, which else would be gathered by source in as many tasks.
     """
     sizes = measured.groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("__mean"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -89,7 +91,7 @@ def mixing_plan(measured: DataFrame, weights: Sequence[int] = WEIGHTS, max_repea
     none_of_it = F.min("__bin") * BIN - 1
     cuts = inner.withColumn("__taken", taken).groupBy("key").agg(F.coalesce(F.max("__taken"), none_of_it).alias("cut"))
     everything = F.when(F.col("__want") > 0, F.lit((1 << 63) - 1)).otherwise(F.lit(-1))
-    return wanted.join(cuts, "key", "left").select(*plan.columns, F.coalesce("cut", everything).alias("cut"))
+    return stored(wanted.join(cuts, "key", "left").select(*plan.columns, F.coalesce("cut", everything).alias("cut")), "mixing-plan")
 
 
 def copies() -> Column:

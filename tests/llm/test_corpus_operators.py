@@ -108,6 +108,13 @@ def test_mix_meets_targets_and_repeats(documents):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, mixing.mix_sources(documents.repartition(5)).collect()))
 
 
+def test_mixing_leaves_documents_where_they_are(spark):
+    """Gathered by source, they would be written and read on by as few tasks as there are sources."""
+    documents = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("made up for this test").alias("text"), (F.col("id") % 2).cast("string").alias("source"))
+    plan = mixing.mix_sources(documents)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_quality_measures_and_verdicts(spark):
     loop, good = "one two three four five six " * 9, " ".join(prose(5, 120))
     shout = " ".join(w.upper() + "!!" for w in prose(6, 120))
